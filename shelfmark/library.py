@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators import catalog
+from shelfmark.operators import audits, catalog, decisions, lookups
 from shelfmark.sources.tables import read_input
 
 
@@ -107,6 +107,60 @@ class Library:
     def errors(self) -> DataFrame:
         return catalog.scan_errors(self.classified, self.album_keys, self.reads)
 
+    # audits and their derived findings
+    @cached_property
+    def album_mismatch(self) -> DataFrame:
+        return audits.album_tag_mismatch(self.tracks, self.exceptions)
+
+    @cached_property
+    def artist_any(self) -> DataFrame:
+        return audits.artist_mismatch(self.tracks, self.exceptions, "any")
+
+    @cached_property
+    def artist_no_albumartist(self) -> DataFrame:
+        return audits.artist_mismatch(self.tracks, self.exceptions, "no_albumartist")
+
+    @cached_property
+    def mixed_discs(self) -> DataFrame:
+        return audits.mixed_disc_albums(self.tracks, self.exceptions)
+
+    @cached_property
+    def tracklist(self) -> DataFrame:
+        return audits.disc_tracklist(self.tracks, self.mixed_discs)
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        return decisions.findings(self.artist_no_albumartist, self.artist_any,
+                                  self.album_mismatch, self.mixed_discs)
+
+    @cached_property
+    def routed(self) -> DataFrame:
+        return decisions.route_decisions(self.findings, self.decisions)
+
+    @cached_property
+    def long_years(self) -> DataFrame:
+        return audits.long_year_tracks(self.tracks, self.albums)
+
+    @cached_property
+    def year_conflicts(self) -> DataFrame:
+        return audits.year_conflicts(self.long_years)
+
+    @cached_property
+    def release_dates(self) -> DataFrame:
+        return lookups.release_dates(self.year_conflicts, self.responses, self.release_pages)
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        return lookups.year_verdicts(self.release_dates)
+
+    @cached_property
+    def embedded(self) -> DataFrame:
+        return audits.embedded_picture_albums(self.tracks, self.albums)
+
+    @cached_property
+    def variants(self) -> DataFrame:
+        return audits.album_tag_variants(self.tracks)
+
     def materialize(self, names: tuple[str, ...] = ("reads", "album_keys",
                                                     "tracks", "albums")) -> "Library":
         """Checkpoint derived tables to the shared folder (eagerly).
