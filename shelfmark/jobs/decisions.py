@@ -15,11 +15,11 @@ def route_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flagged_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review rows for flagged findings."""
-    lib = Library.load(spark, tables_dir)
+    lib = Library.load(spark, tables_dir).materialize()
     return decisions.flagged_for_review(lib.routed, lib.albums, lib.variants)
 
 
 def record_waivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The waiver ledger with reviewers' 'except' answers upserted."""
-    lib = Library.load(spark, tables_dir)
+    lib = Library.load(spark, tables_dir).materialize()
     return waivers.record_waivers(lib.exceptions, lib.routed, lib.albums)

@@ -43,37 +43,37 @@ def replace_various_albumartist(spark: SparkSession, tables_dir: str) -> DataFra
 
 def plan_set_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag edits from answers that set artist, album artist or album."""
-    lib = _lib(spark, tables_dir)
+    lib = _lib(spark, tables_dir).materialize()
     return names.plan_set_tags(lib.routed, lib.tracks)
 
 
 def plan_delete_albumartist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Album-artist deletions from answers."""
-    lib = _lib(spark, tables_dir)
+    lib = _lib(spark, tables_dir).materialize()
     return names.plan_delete_albumartist(lib.routed, lib.tracks)
 
 
 def plan_artist_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist folder renames from answers."""
-    lib = _lib(spark, tables_dir)
+    lib = _lib(spark, tables_dir).materialize()
     return names.plan_artist_rename(lib.routed, lib.tracks, lib.album_keys)
 
 
 def plan_album_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Album folder renames from answers."""
-    lib = _lib(spark, tables_dir)
+    lib = _lib(spark, tables_dir).materialize()
     return names.plan_album_rename(lib.routed, lib.tracks, lib.album_keys)
 
 
 def plan_disc_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disc edits from answers that set a whole album."""
-    lib = _lib(spark, tables_dir)
+    lib = _lib(spark, tables_dir).materialize()
     return discs.plan_disc_all(lib.routed, lib.tracks)
 
 
 def plan_disc_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disc edits from answers that select track positions."""
-    lib = _lib(spark, tables_dir)
+    lib = _lib(spark, tables_dir).materialize()
     return discs.plan_disc_selected(lib.routed, lib.tracklist)
 
 

@@ -24,6 +24,7 @@ class Library:
     def __init__(self, spark: SparkSession, inputs: dict[str, DataFrame]):
         self.spark = spark
         self.inputs = dict(inputs)
+        self._materialized: set[str] = set()
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str,
@@ -161,17 +162,20 @@ class Library:
     def variants(self) -> DataFrame:
         return audits.album_tag_variants(self.tracks)
 
-    def materialize(self, names: tuple[str, ...] = ("reads", "album_keys",
-                                                    "tracks", "albums")) -> "Library":
-        """Checkpoint derived tables to the shared folder (eagerly).
+    def materialize(self, names: tuple[str, ...] = ("reads", "classified", "album_keys",
+                                                    "tracks", "albums", "routed",
+                                                    "verdicts")) -> "Library":
+        """Write derived tables once to the shared folder and read them back.
 
         Later steps read the checkpointed files instead of recomputing the
         joins, and a lost executor costs a re-read rather than a rebuild.
         """
-        from shelfmark.session import ensure_checkpoint_dir
+        from shelfmark.sources.store import cut_lineage
 
-        ensure_checkpoint_dir(self.spark)
         for name in names:
+            if name in self._materialized:
+                continue
             df = getattr(self, name)
-            self.__dict__[name] = df.checkpoint(eager=True)
+            self.__dict__[name] = cut_lineage(df, name)
+            self._materialized.add(name)
         return self

@@ -98,5 +98,5 @@ def validate_listing(entries: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
         .when(~F.col("is_dir") & (F.col("size_bytes") < 0), "size")
         .when(~((F.col("parent") == F.lit(root)) | F.col("parent_listed").isNotNull()), "orphan")
     )
-    return e.drop("parent_listed").withColumn("reason", reason).withColumn(
-        "valid", F.col("reason").isNull())
+    return e.withColumn("reason", reason).withColumn(
+        "valid", F.col("reason").isNull()).drop("parent_listed")

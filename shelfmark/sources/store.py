@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -50,14 +55,25 @@ def new_version_id() -> str:
 def write_version(df: DataFrame, base: str, name: str,
                   version: str | None = None,
                   partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as version ``version`` of table ``base/name``.
+    """Write ``df`` as version ``version`` of table ``base/name`` (Parquet).
 
     Idempotent per version: when that version is already committed the
     write is skipped, which is how a restarted job avoids writing rows twice.
     Returns the folder of the committed version.
     """
-    spark = df.sparkSession
-    version = version or new_version_id()
+    def write(path: str) -> None:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+
+    return write_once(df.sparkSession, base, name, version or new_version_id(), write)
+
+
+def write_once(spark: SparkSession, base: str, name: str, version: str, write) -> str:
+    """Run ``write(path)`` unless version ``version`` of ``base/name`` is
+    already committed. An unfinished earlier attempt is left in place and
+    a new attempt folder is used. Returns the committed folder."""
     target = f"{base.rstrip('/')}/{name}/version={version}"
     if committed(spark, target):
         return target
@@ -66,10 +82,7 @@ def write_version(df: DataFrame, base: str, name: str,
             return attempt
     if exists(spark, target):
         target = f"{target}.attempt-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    write(target)
     return target
 
 
@@ -97,3 +110,49 @@ def read_latest(spark: SparkSession, base: str, name: str, schema=None) -> DataF
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short id that changes whenever one of the input files changes
+    (names, sizes and modification times, listed recursively). Jobs use
+    it as the version of what they write, so a rerun on the same inputs
+    finds its earlier output instead of writing it again."""
+    import hashlib
+
+    h = hashlib.sha1()
+    for path in sorted(paths):
+        fs, jpath = _fs(spark, path)
+        if not fs.exists(jpath):
+            h.update(f"{path}|missing".encode())
+            continue
+        it = fs.listFiles(jpath, True)
+        items = []
+        while it.hasNext():
+            st = it.next()
+            items.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for item in sorted(items):
+            h.update(item.encode())
+    return h.hexdigest()[:16]
+
+
+def job_output_dir(spark: SparkSession, job: str) -> str:
+    """Where a job writes its tables: a folder per job under the shared
+    checkpoint folder."""
+    from shelfmark.session import shared_dir
+
+    return f"{shared_dir(spark)}/shelfmark-output/{job}"
+
+
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Later steps read the written files instead of recomputing the plan, and
+    a lost executor costs a re-read rather than a rebuild. Unlike
+    ``Dataset.checkpoint``, the plan runs only once.
+    """
+    from shelfmark.session import shared_dir
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/shelfmark-stages/{label}-{new_version_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
