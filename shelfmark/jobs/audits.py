@@ -66,3 +66,10 @@ def embedded_picture_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Albums with tracks that embed a picture."""
     lib = Library.load(spark, tables_dir)
     return audits.embedded_picture_albums(lib.tracks, lib.albums)
+
+
+def artist_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of artist names tied together by tracks."""
+    from shelfmark.operators import graph
+
+    return graph.artist_alias_groups(Library.load(spark, tables_dir).tracks)

@@ -81,7 +81,7 @@ def plan_extract_picture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folder images saved from embedded pictures (bytes described by
     length and SHA-256)."""
     lib = _lib(spark, tables_dir)
-    return images.plan_extract_picture(lib.embedded, lib.tracks, lib.reads).drop("data")
+    return images.plan_extract_picture(lib.embedded, lib.tracks, lib.pictures).drop("data")
 
 
 def plan_strip_pictures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def _out(spark: SparkSession, job: str) -> str:
 def file_ops(lib: Library) -> DataFrame:
     """Every file-operation plan, with the bytes of created files."""
     parts = [
-        images.plan_extract_picture(lib.embedded, lib.tracks, lib.reads).select(
+        images.plan_extract_picture(lib.embedded, lib.tracks, lib.pictures).select(
             "op", "src", "dst", "data", "rule"),
         images.fetch_missing_covers(lib.albums, lib.responses, lib.cover_images).filter(
             F.col("outcome") == "planned").select(
@@ -354,7 +354,7 @@ def strip_embedded_pictures(spark: SparkSession, tables_dir: str) -> DataFrame:
     none, then strip embedded pictures where it has one. Writes both plans
     and returns per album the action taken and the rows planned."""
     lib = Library.load(spark, tables_dir).materialize()
-    extract = images.plan_extract_picture(lib.embedded, lib.tracks, lib.reads)
+    extract = images.plan_extract_picture(lib.embedded, lib.tracks, lib.pictures)
     strip = images.plan_strip_pictures(lib.embedded, lib.tracks)
     out = _out(spark, "strip_embedded_pictures")
     version = _version(spark, tables_dir, ("entries", "raw_tags"))

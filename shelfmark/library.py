@@ -77,6 +77,11 @@ class Library:
         """Current read of each file, with its tag payload."""
         return catalog.current_reads(self.raw_tags)
 
+    @cached_property
+    def pictures(self) -> DataFrame:
+        """Embedded pictures of the current reads."""
+        return catalog.current_pictures(self.raw_tags, self.reads)
+
     @cached_property
     def classified(self) -> DataFrame:
         return catalog.classify_entries(self.entries)

@@ -40,7 +40,13 @@ MIB = 1048576.0
 
 # ---- tag reads --------------------------------------------------------------
 
-def current_reads(raw_tags: DataFrame) -> DataFrame:
+# Columns of a read carried along with the current read. Embedded
+# pictures are left out: they are large and only one job needs them
+# (see ``current_pictures``).
+READ_PAYLOAD = ("tags", "frames", "duration_s")
+
+
+def current_reads(raw_tags: DataFrame, payload: tuple[str, ...] = READ_PAYLOAD) -> DataFrame:
     """One current read per path: the greatest read_at, then read_id.
 
     Repeated deliveries of a read are identical rows, so they count once in
@@ -48,15 +54,14 @@ def current_reads(raw_tags: DataFrame) -> DataFrame:
     combine each path's reads map-side before the shuffle, so a file read
     very many times does not land whole in one task.
 
-    Columns: path, read_id, read_at, n_reads, failed, had_failure, tags,
-    frames, pictures, duration_s, error.
+    Columns: path, read_id, read_at, n_reads, failed, had_failure, the
+    ``payload`` columns, error.
     """
-    payload = F.struct(
-        "read_id", "read_at", "tags", "frames", "pictures", "duration_s", "error"
-    )
+    payload_cols = ("read_id", "read_at", *payload, "error")
+    payload_struct = F.struct(*payload_cols)
     order = F.struct("read_at", "read_id")
     agg = raw_tags.groupBy("path").agg(
-        F.max_by(payload, order).alias("cur"),
+        F.max_by(payload_struct, order).alias("cur"),
         F.count_distinct("read_id").alias("n_reads"),
         F.max(F.col("error").isNotNull()).alias("had_failure"),
     )
@@ -67,14 +72,22 @@ def current_reads(raw_tags: DataFrame) -> DataFrame:
         "n_reads",
         F.col("cur.error").isNotNull().alias("failed"),
         "had_failure",
-        F.col("cur.tags").alias("tags"),
-        F.col("cur.frames").alias("frames"),
-        F.col("cur.pictures").alias("pictures"),
-        F.col("cur.duration_s").alias("duration_s"),
+        *[F.col(f"cur.{c}").alias(c) for c in payload],
         F.col("cur.error").alias("error"),
     )
 
 
+def current_pictures(raw_tags: DataFrame, reads: DataFrame) -> DataFrame:
+    """Embedded pictures of each file's current read: (path, pictures).
+
+    Only reads that carry pictures are shuffled, and only after they have
+    been matched to the current read's id."""
+    with_pics = raw_tags.filter(F.size("pictures") > 0).select("path", "read_id", "pictures")
+    current = with_pics.join(reads.filter(F.col("error").isNull()).select("path", "read_id"),
+                             ["path", "read_id"], "left_semi")
+    return current.groupBy("path").agg(F.any_value("pictures").alias("pictures"))
+
+
 def current_tag_state(raw_tags: DataFrame) -> DataFrame:
     """The current-read summary per file, without the tag payload."""
     return current_reads(raw_tags).select(

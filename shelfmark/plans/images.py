@@ -22,18 +22,20 @@ SEARCH_URL = "https://encyclopedia.example.org/w/index.php?search="
 
 
 def plan_extract_picture(embedded: DataFrame, tracks: DataFrame,
-                         reads: DataFrame) -> DataFrame:
+                         pictures: DataFrame) -> DataFrame:
     """For albums with embedded pictures but no visible folder image, plan
     saving the first picture-bearing track's 'APIC:' picture as
     'folder.<subtype>' ('jpeg' written 'jpg'). No row for empty bytes.
 
+    ``pictures`` holds (path, pictures) of current reads.
+
     Columns: op, src, dst, mime, data_length, data_sha256, rule, data.
     """
     albums = embedded.filter(~F.col("has_folder_image")).select("album_path")
     first = tracks.filter(F.col("tagpicture") == 1).join(
         albums, "album_path", "left_semi"
     ).groupBy("album_path").agg(F.min("path").alias("path"))
-    pics = reads.filter(F.col("error").isNull() & (F.size("pictures") > 0)).select(
+    pics = pictures.select(
         "path",
         F.try_element_at(
             F.filter("pictures", lambda p: p["key"] == PICTURE_FRAME), F.lit(1)
