@@ -67,8 +67,10 @@ def _read_batches(reader: Reader):
             rows = []
             for path in pdf["path"]:
                 now = datetime.now(timezone.utc).replace(tzinfo=None)
-                read_id = zlib.crc32(f"{path}|{now.isoformat()}".encode()) | (
-                    int(now.timestamp() * 1000) << 32)
+                # Milliseconds in the high bits, a hash of the path below:
+                # unique per file and read time, and it fits a signed long.
+                read_id = (int(now.timestamp() * 1000) << 20) | (
+                    zlib.crc32(path.encode()) & 0xFFFFF)
                 row = {"path": path, "read_id": read_id, "read_at": now, "tags": None,
                        "frames": None, "pictures": None, "duration_s": None, "error": None}
                 try:
