@@ -3,9 +3,12 @@ applies one operation of this package and derives digest columns from it."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmark.llm import quality
+from shelfmark.llm import mixing, packing, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,3 +18,21 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality.judge_documents(_table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of 5 : 2 : 1 by source takes of every document."""
+    mix = mixing.mix_sources(_table(spark, tables_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens."""
+    pieces = packing.tokenize(_table(spark, tables_dir, "documents"), word_vocabulary())
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length",
+                                      F.crc32("ids").alias("ids_crc32")))
+
+
+def word_vocabulary() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
