@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import mixing, packing, quality
+from shelfmark.llm import mixing, near_duplicates, packing, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_vocabulary() -> str:
     """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), k=4)
