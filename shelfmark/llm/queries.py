@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import mixing, near_duplicates, packing, quality
+from shelfmark.llm import mixing, near_duplicates, packing, quality, repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,11 @@ def word_vocabulary() -> str:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), k=4)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that repeat."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = repeated_passages.remove_repeated_passages(docs)
+    return left.select("document.doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
