@@ -8,7 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import mixing, near_duplicates, packing, quality, repeated_passages
+from shelfmark.llm import (mixing, near_duplicates, packing, quality, repeated_passages,
+                           token_counts, url_filter)
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
+             ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +53,16 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     left = repeated_passages.remove_repeated_passages(docs)
     return left.select("document.doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule and verdict for the URL of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def token_count_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unigram token counts of every document."""
+    return token_counts.count_tokens(
+        _table(spark, tables_dir, "documents"),
+        os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -148,10 +148,11 @@ def _free(spark: SparkSession) -> None:
 
 
 def repeated_ranges(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(text_key, first, last): starts of passages that also start elsewhere."""
+    """(text_key, first, last): starts of passages that also start elsewhere.
+    Those of texts with copies may be listed in part, or again for each copy."""
     spark = docs.sparkSession
-    anchors = cut_lineage(_anchors(docs), "anchors")
-    runs = cut_lineage(_shared(anchors, "gram", F.lit(1)), "shared-anchors")
+    # Computed twice rather than stored: most anchors are unique and leave at once.
+    runs = cut_lineage(_shared(_anchors(docs), "gram", F.lit(1)), "shared-anchors")
     _free(spark)
     whole = runs.groupBy("whole").agg(
         F.count("*").alias("places"), F.min(F.struct("anchors_of", "run")).alias("one"))
@@ -166,6 +167,7 @@ def repeated_ranges(docs: DataFrame, texts: DataFrame) -> DataFrame:
         "text_key", (F.col("run") + F.col("copied").cast("long")).alias("run")).distinct()
     weight = F.col("spot") % 2 + 1
     blocks = cut_lineage(_hashed(docs, asked.join(texts, "text_key"), block_hashes), "blocks")
+    _free(spark)
     shared = _shared(blocks, "hash", weight).select("text_key", F.col("spot").alias("run"))
     singles = cut_lineage(_hashed(docs, shared.join(texts, "text_key"), passage_hashes), "passages")
     _free(spark)
@@ -175,7 +177,7 @@ def repeated_ranges(docs: DataFrame, texts: DataFrame) -> DataFrame:
     settled = marked.filter("copied").select(
         "text_key", first.alias("first"),
         (first + F.shiftright("run", 15).bitwiseAND(F.lit(1023))).alias("last"))
-    return settled.unionByName(single).distinct()
+    return settled.unionByName(single)
 
 
 KEPT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
@@ -219,10 +221,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = keyed.groupBy("text_key").agg(F.min("row_key").alias("holder"), F.count("*").alias("copies"))
     texts = cut_lineage(texts, "texts")
     ranges = repeated_ranges(keyed, texts.select("text_key", "holder"))
-    ranges = cut_lineage(ranges, "ranges")
     once = texts.filter("copies = 1").select("text_key")
-    starts = ranges.join(once, "text_key").groupBy("text_key").agg(
-        F.flatten(F.collect_list(F.array("first", "last"))).alias("starts"))
+    starts = cut_lineage(ranges.join(once, "text_key").groupBy("text_key").agg(
+        F.flatten(F.collect_list(F.array("first", "last"))).alias("starts")), "starts")
+    _free(docs.sparkSession)
     known = texts.select("text_key", F.col("holder").alias("row_key"), "copies").filter("copies = 1").join(
         starts, "text_key", "left")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
