@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import (mixing, near_duplicates, packing, quality, repeated_passages,
-                           token_counts, url_filter)
+from shelfmark.llm import (language_id, mixing, near_duplicates, packing, quality,
+                           repeated_passages, token_counts, url_filter, web_archives)
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -66,3 +66,19 @@ def token_count_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(
         _table(spark, tables_dir, "documents"),
         os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its WARC record tells it, in order of URL and time."""
+    captures = web_archives.archive_pages(_table(spark, tables_dir, "pages"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit(docs.filter(~held_out))
+    found = language_id.predict(docs, model)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        "lang_pred", "score", "accepted")
