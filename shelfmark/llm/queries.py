@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import (language_id, mixing, near_duplicates, packing, quality,
-                           repeated_passages, token_counts, url_filter, web_archives)
+from shelfmark.llm import (embedding_duplicates, language_id, mixing, near_duplicates,
+                           packing, quality, repeated_passages, token_counts, url_filter,
+                           web_archives)
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -82,3 +83,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_id.predict(docs, model)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         "lang_pred", "score", "accepted")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return embedding_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
