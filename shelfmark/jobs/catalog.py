@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.jobs.output import save
 from shelfmark.library import Library
 from shelfmark.operators import audits, catalog, waivers
 
 
 def current_tag_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current read per file from the tag-read log."""
-    return catalog.current_tag_state(Library.load(spark, tables_dir).raw_tags)
+    """One current read per file from the tag-read log, stored as a table."""
+    state = catalog.current_tag_state(Library.load(spark, tables_dir).raw_tags)
+    return save(state, tables_dir, "current_tag_state", "current_reads", ("raw_tags",))
 
 
 def classify_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

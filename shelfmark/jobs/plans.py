@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.jobs.output import input_version, save
 from shelfmark.library import Library
 from shelfmark.plans import discs, frames, images, names, years
+from shelfmark.sources import reports, store
 
 
 def _lib(spark: SparkSession, tables_dir: str) -> Library:
@@ -19,9 +21,10 @@ def plan_year_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_missing_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fill empty dates from the folder year."""
-    lib = _lib(spark, tables_dir)
-    return years.fill_missing_years(lib.tracks, lib.albums)
+    """Fill empty dates from the folder year; the edits are written."""
+    lib = _lib(spark, tables_dir).materialize(("tracks",))
+    edits = years.fill_missing_years(lib.tracks, lib.albums)
+    return save(edits, tables_dir, "fill_missing_years", "tag_edits", ("entries", "raw_tags"))
 
 
 def plan_year_retag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,45 +46,47 @@ def replace_various_albumartist(spark: SparkSession, tables_dir: str) -> DataFra
 
 def plan_set_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag edits from answers that set artist, album artist or album."""
-    lib = _lib(spark, tables_dir).materialize()
+    lib = _lib(spark, tables_dir).materialize(("album_keys", "tracks", "routed"))
     return names.plan_set_tags(lib.routed, lib.tracks)
 
 
 def plan_delete_albumartist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Album-artist deletions from answers."""
-    lib = _lib(spark, tables_dir).materialize()
+    lib = _lib(spark, tables_dir).materialize(("album_keys", "tracks", "routed"))
     return names.plan_delete_albumartist(lib.routed, lib.tracks)
 
 
 def plan_artist_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist folder renames from answers."""
-    lib = _lib(spark, tables_dir).materialize()
+    lib = _lib(spark, tables_dir).materialize(("album_keys", "tracks", "routed"))
     return names.plan_artist_rename(lib.routed, lib.tracks, lib.album_keys)
 
 
 def plan_album_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Album folder renames from answers."""
-    lib = _lib(spark, tables_dir).materialize()
+    lib = _lib(spark, tables_dir).materialize(("album_keys", "tracks", "routed"))
     return names.plan_album_rename(lib.routed, lib.tracks, lib.album_keys)
 
 
 def plan_disc_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disc edits from answers that set a whole album."""
-    lib = _lib(spark, tables_dir).materialize()
+    lib = _lib(spark, tables_dir).materialize(("album_keys", "tracks", "routed"))
     return discs.plan_disc_all(lib.routed, lib.tracks)
 
 
 def plan_disc_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disc edits from answers that select track positions."""
-    lib = _lib(spark, tables_dir).materialize()
+    lib = _lib(spark, tables_dir).materialize(("album_keys", "tracks", "routed"))
     return discs.plan_disc_selected(lib.routed, lib.tracklist)
 
 
 def plan_extract_picture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Folder images saved from embedded pictures (bytes described by
-    length and SHA-256)."""
+    """Folder images saved from embedded pictures. The plan is written with the
+    bytes; the rows returned describe them by length and SHA-256."""
     lib = _lib(spark, tables_dir)
-    return images.plan_extract_picture(lib.embedded, lib.tracks, lib.pictures).drop("data")
+    plan = images.plan_extract_picture(lib.embedded, lib.tracks, lib.pictures)
+    return save(plan, tables_dir, "plan_extract_picture", "file_ops",
+                ("entries", "raw_tags")).drop("data")
 
 
 def plan_strip_pictures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,9 +113,17 @@ def plan_drop_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_missing_covers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cover files planned from lookups, or failures with a search link."""
+    """Cover files planned from lookups, or failures with a search link. The
+    plan is written with the images' bytes, the failures as a CSV report."""
     lib = _lib(spark, tables_dir)
-    return images.fetch_missing_covers(lib.albums, lib.responses, lib.cover_images).drop("data")
+    inputs = ("entries", "raw_tags", "responses", "cover_images")
+    plan = save(images.fetch_missing_covers(lib.albums, lib.responses, lib.cover_images),
+                tables_dir, "fetch_missing_covers", "covers", inputs)
+    failures = plan.filter(F.col("outcome") == "failed").drop("data")
+    store.write_once(spark, store.job_output_dir(spark, "fetch_missing_covers"), "failures",
+                     input_version(spark, tables_dir, inputs),
+                     lambda path: reports.write_review_report(failures, path))
+    return plan.drop("data")
 
 
 def tag_edit_plans(lib: Library) -> list[tuple[str, DataFrame]]:

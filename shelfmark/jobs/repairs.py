@@ -15,23 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark import schemas
+from shelfmark.jobs.output import ALL_INPUTS, input_version
 from shelfmark.jobs.plans import all_tag_edits
-from shelfmark.library import Library
+from shelfmark.library import ALL_TABLES, Library
 from shelfmark.operators import apply, audits, catalog, health, waivers
 from shelfmark.operators.catalog import current_reads
 from shelfmark.plans import frames, images, names, years
 from shelfmark.sources import listing as listing_io
 from shelfmark.sources import reports, store
-from shelfmark.sources.tables import table_path
 
 # Cut-off of the incremental tracks refresh: reads after it are new.
 RESCAN_SINCE = "2026-12-01 00:00:00"
-ALL_INPUTS = ("entries", "raw_tags", "exceptions", "decisions", "responses",
-              "release_pages", "cover_images")
 
 
 def _version(spark: SparkSession, tables_dir: str, inputs=ALL_INPUTS) -> str:
-    return store.input_fingerprint(spark, [table_path(tables_dir, n) for n in inputs])
+    return input_version(spark, tables_dir, inputs)
 
 
 def _out(spark: SparkSession, job: str) -> str:
@@ -66,20 +64,20 @@ def file_ops(lib: Library) -> DataFrame:
 
 def apply_tag_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edited file's tags and frames after all tag-edit plans."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(ALL_TABLES)
     return apply.apply_tag_edits(lib.reads, all_tag_edits(lib)).select(
         "path", "tags", "frames", "n_edits")
 
 
 def plan_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files where plans disagree on a tag's outcome."""
-    return apply.plan_conflicts(all_tag_edits(Library.load(spark, tables_dir).materialize()))
+    return apply.plan_conflicts(all_tag_edits(Library.load(spark, tables_dir).materialize(ALL_TABLES)))
 
 
 def apply_file_ops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listing after all file-operation plans; rejected operations
     are written, with their reason, to the job's output folder."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(ALL_TABLES)
     listing, rejected = apply.apply_file_ops(lib.entries, file_ops(lib))
     store.write_version(rejected, _out(spark, "apply_file_ops"), "rejected",
                         _version(spark, tables_dir))
@@ -191,7 +189,7 @@ def rescan_albums(spark: SparkSession, tables_dir: str, since: str = RESCAN_SINC
     """
     out = out_dir or _out(spark, "rescan_albums")
     version = _version(spark, tables_dir, ("entries", "raw_tags"))
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(("classified", "album_keys"))
     cutoff = F.lit(since).cast("timestamp_ntz")
     old_reads = current_reads(lib.raw_tags.filter(F.col("read_at") <= cutoff))
     old_tracks = catalog.build_tracks(lib.classified, lib.album_keys, old_reads)
@@ -214,7 +212,7 @@ def load_listing(spark: SparkSession, tables_dir: str,
                  root: str = listing_io.DEFAULT_ROOT) -> DataFrame:
     """Validate the listing: write the valid rows and a quarantine of the
     invalid ones with their reason; return path, valid, reason."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir)
     checked = listing_io.validate_listing(lib.entries, root)
     out = _out(spark, "load_listing")
     version = _version(spark, tables_dir, ("entries",))
@@ -230,7 +228,7 @@ def repair_long_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trim dates that agree with the folder year, collect the albums that
     disagree with their looked-up release date, write the trim edits and
     the year review report, and return the totals."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(("tracks", "albums", "long_years"))
     out = _out(spark, "repair_long_years")
     version = _version(spark, tables_dir)
     trims = years.plan_year_trim(lib.long_years)
@@ -255,7 +253,7 @@ def repair_long_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_year_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the year verdicts as a review report, then read it back as a
     reviewer's edited copy would be read."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(("verdicts",))
     out = _out(spark, "read_year_review")
     version = _version(spark, tables_dir)
     path = store.write_once(spark, out, "report", version,
@@ -267,7 +265,7 @@ def repair_year_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the verdicts, retag albums whose folder year the lookup
     confirms and rename folders whose tag year it confirms; record the
     rest as failures. Returns one row per album: its action and outcome."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(("album_keys", "tracks", "verdicts"))
     retag = years.plan_year_retag(lib.verdicts, lib.tracks)
     rename = years.plan_year_rename(lib.verdicts, lib.album_keys)
     listing, rejected = apply.apply_file_ops(lib.entries, rename.withColumn(
@@ -278,12 +276,16 @@ def repair_year_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write_version(rename, out, "file_ops", version)
     edits = retag.groupBy(F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1).alias("album_path")
                           ).agg(F.count("*").alias("n_edits"))
+    editable = lib.tracks.filter(F.col("ext").isin(*years.EDITABLE_FORMATS)).select(
+        "album_path", F.lit(True).alias("editable")).distinct()
     rej = rejected.select(F.col("src").alias("folder_path"), F.lit(True).alias("rejected"))
     v = lib.verdicts.join(lib.album_keys.select(F.col("path").alias("album_path"),
                                                 "folder_path"), "album_path")
-    v = v.join(edits, "album_path", "left").join(rej, "folder_path", "left")
+    v = v.join(edits, "album_path", "left").join(rej, "folder_path", "left").join(
+        editable, "album_path", "left")
     outcome = (F.when(F.col("result") == "Folder",
-                      F.when(F.col("n_edits") > 0, "fixed").otherwise("already fine"))
+                      F.when(F.col("n_edits") > 0, "fixed").when(
+                          F.col("editable"), "already fine").otherwise("skipped"))
                .when(F.col("result") == "Tag",
                      F.when(F.col("rejected"), "failed").otherwise("renamed"))
                .otherwise("failed"))
@@ -296,7 +298,7 @@ def repair_year_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the missing-cover failures as CSV and as HTML rows with the
     search URLs as links; return the rows written."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(("albums",))
     failures = images.fetch_missing_covers(lib.albums, lib.responses, lib.cover_images).filter(
         F.col("outcome") == "failed").select("album_path", "artist", "album", "search_url")
     out = _out(spark, "write_review_report")
@@ -310,7 +312,7 @@ def write_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fix_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and shares of outcomes per fix rule."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(("classified", "album_keys", "tracks", "albums", "verdicts"))
     long_years = lib.long_years
     rows = [
         years.plan_year_trim(long_years).select(F.lit("year_trim").alias("rule"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.jobs.output import save
 from shelfmark.library import Library
 from shelfmark.operators import freshness, stats
 
@@ -18,9 +19,11 @@ def mp4_tag_key_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_mp4_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per album, the union of raw MP4 keys among tracks without comments."""
+    """Per album, the union of raw MP4 keys among tracks without comments,
+    written as a key report."""
     lib = Library.load(spark, tables_dir)
-    return stats.profile_mp4_tags(lib.tracks, lib.reads)
+    profile = stats.profile_mp4_tags(lib.tracks, lib.reads)
+    return save(profile, tables_dir, "profile_mp4_tags", "key_report", ("entries", "raw_tags"))
 
 
 def year_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +55,7 @@ def changed_albums_since(spark: SparkSession, tables_dir: str,
 
 
 def tag_read_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files whose tags need reading again."""
+    """Files whose tags need reading again, written as a list for the reader."""
     lib = Library.load(spark, tables_dir)
-    return freshness.tag_read_gaps(lib.classified, lib.reads)
+    gaps = freshness.tag_read_gaps(lib.classified, lib.read_state)
+    return save(gaps, tables_dir, "tag_read_gaps", "reread_list", ("entries", "raw_tags"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.library import Library
+from shelfmark.library import ALL_TABLES, Library
 from shelfmark.session import shared_dir
 from shelfmark.sources import store
 from shelfmark.sources.tables import table_path
@@ -46,7 +46,7 @@ def stream_album_tag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_route_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decision routing, kept current by a stream over the answers."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(ALL_TABLES)
     lib.__dict__["findings"] = store.cut_lineage(lib.findings, "findings")
     return jobs.stream_route_decisions(
         spark, lib, table_path(tables_dir, "decisions"),

@@ -18,6 +18,12 @@ from shelfmark.operators import audits, catalog, decisions, lookups
 from shelfmark.sources.tables import read_input
 
 
+# Derived tables of the listing and the tag reads; the second group also needs
+# waivers, decisions and lookups.
+CATALOG_TABLES = ("reads", "classified", "album_keys", "tracks", "albums")
+ALL_TABLES = (*CATALOG_TABLES, "routed", "verdicts")
+
+
 class Library:
     """Input tables of one media library and its derived catalogue."""
 
@@ -77,6 +83,11 @@ class Library:
         """Current read of each file, with its tag payload."""
         return catalog.current_reads(self.raw_tags)
 
+    @cached_property
+    def read_state(self) -> DataFrame:
+        """Current read of each file without its tags."""
+        return catalog.current_reads(self.raw_tags, payload=())
+
     @cached_property
     def pictures(self) -> DataFrame:
         """Embedded pictures of the current reads."""
@@ -111,7 +122,7 @@ class Library:
 
     @cached_property
     def errors(self) -> DataFrame:
-        return catalog.scan_errors(self.classified, self.album_keys, self.reads)
+        return catalog.scan_errors(self.classified, self.album_keys, self.read_state)
 
     # audits and their derived findings
     @cached_property
@@ -167,9 +178,7 @@ class Library:
     def variants(self) -> DataFrame:
         return audits.album_tag_variants(self.tracks)
 
-    def materialize(self, names: tuple[str, ...] = ("reads", "classified", "album_keys",
-                                                    "tracks", "albums", "routed",
-                                                    "verdicts")) -> "Library":
+    def materialize(self, names: tuple[str, ...] = CATALOG_TABLES) -> "Library":
         """Write derived tables once to the shared folder and read them back.
 
         Later steps read the checkpointed files instead of recomputing the

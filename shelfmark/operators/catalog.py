@@ -90,7 +90,7 @@ def current_pictures(raw_tags: DataFrame, reads: DataFrame) -> DataFrame:
 
 def current_tag_state(raw_tags: DataFrame) -> DataFrame:
     """The current-read summary per file, without the tag payload."""
-    return current_reads(raw_tags).select(
+    return current_reads(raw_tags, payload=()).select(
         "path", "read_id", "read_at", "n_reads", "failed", "had_failure"
     )
 

@@ -3,7 +3,7 @@ from fetched pages, and verdicts on year conflicts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import url_quote
@@ -31,6 +31,15 @@ def lookup_requests(conflicts: DataFrame, albums: DataFrame) -> DataFrame:
     return names.select("artist", "album", url.alias("url"))
 
 
+def _plain_text(html: Column) -> Column:
+    """Text of an HTML fragment: no tags, common entities decoded, trimmed."""
+    text = F.regexp_replace(html, "<[^>]*>", "")
+    for entity, char in (("&nbsp;", " "), ("&#160;", " "), ("&lt;", "<"), ("&gt;", ">"),
+                         ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def release_dates(conflicts: DataFrame, responses: DataFrame,
                   release_pages: DataFrame) -> DataFrame:
     """Attach the release date from the album page the latest reply links.
@@ -45,8 +54,7 @@ def release_dates(conflicts: DataFrame, responses: DataFrame,
     pages = release_pages.select(
         F.col("url").alias("page_url"),
         F.when(F.col("html").rlike(RELEASE_DATE_PATTERN),
-               F.trim(F.regexp_replace(F.regexp_extract("html", RELEASE_DATE_PATTERN, 1),
-                                       "<[^>]*>", ""))).alias("found"),
+               _plain_text(F.regexp_extract("html", RELEASE_DATE_PATTERN, 1))).alias("found"),
         F.lit(True).alias("has_page"))
     joined = conflicts.join(replies, ["artist", "album"], "left").join(pages, "page_url", "left")
     date = F.when(F.col("has_page").isNull(), F.lit(FAILED)).otherwise(F.col("found"))

@@ -40,11 +40,9 @@ def _list_children(batches):
     for pdf in batches:
         out = []
         for folder, depth in zip(pdf["path"], pdf["depth"]):
-            try:
-                names = sorted(os.listdir(folder))
-            except OSError:
-                continue
-            for name in names:
+            # A folder that cannot be listed fails the task, which Spark retries:
+            # leaving it out would lose everything below it.
+            for name in sorted(os.listdir(folder)):
                 out.append(_row(f"{folder}/{name}", folder, name, int(depth) + 1))
         yield pd.DataFrame(out, columns=[f.name for f in schemas.ENTRIES.fields])
 

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Blanks at the ends of names and line breaks inside them survive a round trip.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def _escape(col):
     out = F.replace(col, F.lit("&"), F.lit("&amp;"))
     out = F.replace(out, F.lit("<"), F.lit("&lt;"))
@@ -35,14 +40,13 @@ def write_review_report(df: DataFrame, path: str, fmt: str = "csv",
     keep = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.BinaryType)]
     df = df.select(*keep)
     if fmt == "csv":
-        df.write.mode("errorifexists").option("header", True).csv(path)
+        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     elif fmt == "html":
         header = "<tr>" + "".join(f"<th>{c}</th>" for c in keep) + "</tr>"
         spark = df.sparkSession
-        head = spark.createDataFrame([(0, header)], "k int, value string")
-        body = html_rows(df, link_columns).select(F.lit(1).alias("k"), "value")
-        head.unionByName(body).orderBy("k").select("value").write.mode(
-            "errorifexists").text(path)
+        # A union keeps the order of its parts, so the header leads the first file.
+        head = spark.createDataFrame([(header,)], "value string").coalesce(1)
+        head.unionByName(html_rows(df, link_columns)).write.mode("errorifexists").text(path)
     else:
         raise ValueError(f"unknown report format {fmt!r}")
     return path
@@ -62,7 +66,7 @@ YEAR_REVIEW_SCHEMA = T.StructType([
 def read_year_review(spark: SparkSession, path: str) -> DataFrame:
     """Reload a hand-reviewed year report written as CSV: a missing or
     non-numeric lookup year becomes 0 and a missing result 'failed lookup'."""
-    raw = spark.read.schema(YEAR_REVIEW_SCHEMA).option("header", True).csv(path)
+    raw = spark.read.schema(YEAR_REVIEW_SCHEMA).options(multiLine=True, **CSV_OPTIONS).csv(path)
     return raw.select(
         "album_path", "artist", "album", "year", "tagged",
         F.coalesce(F.col("lookup_year").try_cast("int"), F.lit(0)).alias("lookup_year"),
