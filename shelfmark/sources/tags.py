@@ -23,6 +23,8 @@ from shelfmark.operators.catalog import classify_entries
 
 Reader = Callable[[str], dict]
 
+PICTURE_BYTES = 32 << 20  # a worker hands its rows over once their pictures hold this much
+
 
 def stat_only_reader(path: str) -> dict:
     """Reads no tags; fails unless the file exists. The fallback when no
@@ -62,9 +64,11 @@ def default_reader() -> Reader:
 
 
 def _read_batches(reader: Reader):
+    columns = [f.name for f in schemas.RAW_TAGS.fields]
+
     def run(batches):
         for pdf in batches:
-            rows = []
+            rows, held = [], 0
             for path in pdf["path"]:
                 now = datetime.now(timezone.utc).replace(tzinfo=None)
                 # Milliseconds in the high bits, a hash of the path below:
@@ -81,7 +85,12 @@ def _read_batches(reader: Reader):
                 except Exception as exc:  # a failed read is data, not a job failure
                     row["error"] = f"{type(exc).__name__}: {exc}"
                 rows.append(row)
-            yield pd.DataFrame(rows, columns=[f.name for f in schemas.RAW_TAGS.fields])
+                held += sum(len(p["data"] or b"") for p in row["pictures"] or [])
+                if held >= PICTURE_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
     return run
 
 
