@@ -2,18 +2,25 @@
 
 A table is a folder of versions. A version is written once, by one Spark
 job, and counts only after Spark has written its ``_SUCCESS`` marker, so a
-job stopped part way leaves nothing a reader would see. Nothing is ever
+job stopped part way leaves nothing a reader would see. No version is ever
 overwritten or deleted: a retry of an interrupted version writes a new
 attempt folder next to the unfinished one.
+
+Steps of a job are written under names of their own, and may be discarded
+once later steps have been written.
 """
 
 from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that cut_lineage made in this process, by the table that reads them.
+_steps: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -155,4 +162,16 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/shelfmark-stages/{label}-{new_version_id()}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _steps[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what ``cut_lineage`` wrote for ``tables``, once nothing reads it
+    any more. Other tables have no folder on record and stay as they are."""
+    for table in tables:
+        path = _steps.pop(table, None)
+        if path is not None:
+            fs, jpath = _fs(table.sparkSession, path)
+            fs.delete(jpath, True)
