@@ -140,13 +140,17 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     kept with a NULL group; repeated rows fall into one group.
     """
     found = cut_lineage(sketches(docs, k), "sketches")
-    classes = found.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("rep"))
-    heads = found.join(classes, "set_id").filter("doc_id = rep").dropDuplicates(["set_id"])
+    # Tables of frequent keys are written before they are joined: Spark can
+    # then split the rows of a key that many documents share.
+    equal = cut_lineage(found.filter("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("rep"), F.count("*").alias("size")).filter("size > 1").drop("size"), "equal-sets")
+    found = found.join(equal, "set_id", "left").withColumn("rep", F.coalesce("rep", "doc_id"))
+    heads = found.filter("set_id is not null and doc_id = rep").dropDuplicates(["set_id"])
     entries = heads.select("rep", "n_shingles", "parity", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(
+    buckets = cut_lineage(entries.groupBy("band").agg(
         F.min_by(F.struct("rep", "n_shingles", "parity"), "rep").alias("hub"),
-        F.count("*").alias("size"))
-    entries = cut_lineage(entries.join(buckets.filter("size > 1"), "band"), "buckets")
+        F.count("*").alias("size")).filter("size > 1"), "bucket-hubs")
+    entries = cut_lineage(entries.join(buckets, "band"), "buckets")
 
     stars = entries.alias("x").filter(
         (F.col("rep") != F.col("hub.rep")) & _may_link("x", "hub", percent))
@@ -160,8 +164,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     labelled = entries.filter("rep <> hub.rep").drop("hub").join(
         groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "label", F.coalesce("label", "rep"))
-    spread = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    labelled = cut_lineage(labelled.join(spread.filter("low < high"), "band"), "open-buckets")
+    spread = cut_lineage(labelled.groupBy("band").agg(
+        F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high"), "open-bands")
+    labelled = cut_lineage(labelled.join(spread, "band"), "open-buckets")
     apart = labelled.alias("x").join(labelled.alias("y"), "band").filter(
         (F.col("x.rep") < F.col("y.rep")) & (F.col("x.label") != F.col("y.label"))
         & _may_link("x", "y", percent))
@@ -170,10 +175,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     groups = connected_components(cut_lineage(
         links.unionByName(_linked(pairs, sets, percent)), "all-links"))
 
-    of_set = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "set_id", F.coalesce("label", "rep").alias("component_id"))
-    alone = found.filter("set_id is null").withColumn("component_id", F.col("doc_id"))
-    grouped = found.filter("set_id is not null").join(of_set, "set_id").select(alone.columns)
-    return grouped.unionByName(alone).select(
+    return found.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+        "component_id", F.coalesce("label", "rep")).select(
         "doc_id", "n_shingles", "component_id",
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))

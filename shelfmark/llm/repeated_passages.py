@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.llm.rolling import PrefixHashes, mixed, row_blocks, text_bytes
-from shelfmark.sources.store import cut_lineage
+from shelfmark.sources.store import cut_lineage, discard
 
 LENGTH = 200     # bytes of a passage
 GRAM = 64        # bytes of an anchor
@@ -133,11 +133,14 @@ def _hashed(docs: DataFrame, asked: DataFrame, hashes) -> DataFrame:
         "text_key", "text", "runs").mapInArrow(compute, "text_key long, spot long, hash long")
 
 
-def _shared(rows: DataFrame, column: str, weight: Column) -> DataFrame:
-    """The rows whose value of ``column`` stands in two places or more. Counted
-    by partial aggregation, so that a frequent value never meets in one task."""
-    counts = rows.groupBy(column).agg(F.sum(weight).alias("places")).filter("places > 1")
-    return rows.join(counts.select(column), column)
+def _shared(rows: DataFrame, column: str, weight: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows whose value of ``column`` stands in two places or more, and the
+    written table of these values. Values are counted by partial aggregation and
+    written before the join, so that Spark can split the rows of a frequent one."""
+    values = cut_lineage(rows.groupBy(column).agg(F.sum(weight).alias("places")).filter(
+        "places > 1").select(column), f"shared-{column}")
+    _free(rows.sparkSession)
+    return rows.join(values, column), values
 
 
 def _free(spark: SparkSession) -> None:
@@ -147,37 +150,51 @@ def _free(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def repeated_ranges(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(text_key, first, last): starts of passages that also start elsewhere.
-    Those of texts with copies may be listed in part, or again for each copy."""
+def repeated_starts(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(text_key, starts) of texts that stand once: first and last start, in
+    turn, of their passages that also start elsewhere."""
     spark = docs.sparkSession
-    # Computed twice rather than stored: most anchors are unique and leave at once.
-    runs = cut_lineage(_shared(_anchors(docs), "gram", F.lit(1)), "shared-anchors")
+    # Anchors are computed twice rather than stored: most are unique and leave at once.
+    rows, grams = _shared(_anchors(docs), "gram", F.lit(1))
+    runs = cut_lineage(rows, "shared-anchors")
+    discard(grams)
     _free(spark)
-    whole = runs.groupBy("whole").agg(
-        F.count("*").alias("places"), F.min(F.struct("anchors_of", "run")).alias("one"))
-    marked = cut_lineage(runs.join(whole, "whole").select(
-        F.col("anchors_of").alias("text_key"), "gram", "run", (F.col("places") > 1).alias("copied"),
-        ((F.col("places") == 1) | ((F.col("one.anchors_of") == F.col("anchors_of"))
-                                   & (F.col("one.run") == F.col("run")))).alias("asked")), "runs")
+    copies = cut_lineage(runs.groupBy("whole").agg(
+        F.count("*").alias("places"), F.min(F.struct("anchors_of", "run")).alias("one")).filter(
+        "places > 1").select("whole", "one"), "equal-runs")
+    marked = cut_lineage(runs.join(copies, "whole", "left").select(
+        F.col("anchors_of").alias("text_key"), "gram", "run", F.col("one").isNotNull().alias("copied"),
+        (F.col("one").isNull() | ((F.col("one.anchors_of") == F.col("anchors_of"))
+                                  & (F.col("one.run") == F.col("run")))).alias("asked")), "runs")
+    discard(runs, copies)
     _free(spark)
     # Runs that are repeated as a whole are settled; one of each stays to be compared with.
-    open_grams = marked.filter("not copied").select("gram").distinct()
+    open_grams = cut_lineage(marked.filter("not copied").select("gram").distinct(), "open-grams")
     asked = marked.filter("asked").join(open_grams, "gram", "left_semi").select(
         "text_key", (F.col("run") + F.col("copied").cast("long")).alias("run")).distinct()
+    holders = texts.select("text_key", "holder")
     weight = F.col("spot") % 2 + 1
-    blocks = cut_lineage(_hashed(docs, asked.join(texts, "text_key"), block_hashes), "blocks")
+    blocks = cut_lineage(_hashed(docs, asked.join(holders, "text_key"), block_hashes), "blocks")
+    discard(open_grams)
     _free(spark)
-    shared = _shared(blocks, "hash", weight).select("text_key", F.col("spot").alias("run"))
-    singles = cut_lineage(_hashed(docs, shared.join(texts, "text_key"), passage_hashes), "passages")
+    rows, block_values = _shared(blocks, "hash", weight)
+    shared = rows.select("text_key", F.col("spot").alias("run"))
+    singles = cut_lineage(_hashed(docs, shared.join(holders, "text_key"), passage_hashes), "passages")
+    discard(blocks, block_values)
     _free(spark)
-    single = _shared(singles, "hash", weight).filter("spot % 2 = 0").select(
-        "text_key", F.shiftright("spot", 1).alias("first"), F.shiftright("spot", 1).alias("last"))
+    rows, passage_values = _shared(singles, "hash", weight)
+    start = F.shiftright("spot", 1)
+    single = rows.filter("spot % 2 = 0").select("text_key", start.alias("first"), start.alias("last"))
     first = F.shiftright("run", 25)
     settled = marked.filter("copied").select(
         "text_key", first.alias("first"),
         (first + F.shiftright("run", 15).bitwiseAND(F.lit(1023))).alias("last"))
-    return settled.unionByName(single)
+    once = texts.filter("copies = 1").select("text_key")
+    starts = cut_lineage(settled.unionByName(single).join(once, "text_key").groupBy("text_key").agg(
+        F.flatten(F.collect_list(F.array("first", "last"))).alias("starts")), "starts")
+    discard(marked, singles, passage_values)
+    _free(spark)
+    return starts
 
 
 KEPT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
@@ -220,11 +237,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("row_key"))
     texts = keyed.groupBy("text_key").agg(F.min("row_key").alias("holder"), F.count("*").alias("copies"))
     texts = cut_lineage(texts, "texts")
-    ranges = repeated_ranges(keyed, texts.select("text_key", "holder"))
-    once = texts.filter("copies = 1").select("text_key")
-    starts = cut_lineage(ranges.join(once, "text_key").groupBy("text_key").agg(
-        F.flatten(F.collect_list(F.array("first", "last"))).alias("starts")), "starts")
-    _free(docs.sparkSession)
+    starts = repeated_starts(keyed, texts)
     known = texts.select("text_key", F.col("holder").alias("row_key"), "copies").filter("copies = 1").join(
         starts, "text_key", "left")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
