@@ -186,14 +186,22 @@ def rescan_albums(spark: SparkSession, tables_dir: str, since: str = RESCAN_SINC
     written as a separate refresh layer; every other album's rows stay in
     the stored table, untouched. The result (stored rows of untouched
     albums plus the refresh layer) equals a full rebuild.
+
+    The stored table is named after the listing and the reads it was built
+    from. Newer reads leave it as it is; a read that arrives late, from
+    before ``since``, makes a new one.
     """
     out = out_dir or _out(spark, "rescan_albums")
     version = _version(spark, tables_dir, ("entries", "raw_tags"))
     lib = Library.load(spark, tables_dir).materialize(("classified", "album_keys"))
     cutoff = F.lit(since).cast("timestamp_ntz")
-    old_reads = current_reads(lib.raw_tags.filter(F.col("read_at") <= cutoff))
-    old_tracks = catalog.build_tracks(lib.classified, lib.album_keys, old_reads)
-    base_path = store.write_version(old_tracks, out, "tracks_base", version)
+    old_log = lib.raw_tags.filter(F.col("read_at") <= cutoff)
+    seen = old_log.agg(F.count("*").alias("reads"), F.sum(
+        F.xxhash64("path", "read_id").cast("decimal(20,0)")).alias("ids")).first()
+    old_tracks = catalog.build_tracks(lib.classified, lib.album_keys, current_reads(old_log))
+    base_path = store.write_version(
+        old_tracks, out, "tracks_base",
+        f"{_version(spark, tables_dir, ('entries',))}-{seen.reads}-{seen.ids or 0}")
     stored = spark.read.schema(schemas.TRACKS).parquet(base_path)
     touched_files = lib.raw_tags.filter(F.col("read_at") > cutoff).select("path").distinct()
     refreshed = lib.classified.filter(F.col("kind") == "audio").join(

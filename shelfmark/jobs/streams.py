@@ -1,12 +1,16 @@
 """Streaming jobs over a folder of input tables.
 
 State and checkpoints live under ``<spark.checkpoint.dir>/shelfmark-streams``
-in a folder per job and input fingerprint, so a rerun resumes (and, with
-nothing new, returns the same state) and a stopped run restarts cleanly.
+in a folder per job and streamed table, so a rerun resumes (and, with nothing
+new, returns the same state), a stopped run restarts cleanly, and files added to
+the table are all that the next run reads. Other tables are fixed for a stream:
+when one of them changes, the stream starts anew.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.library import ALL_TABLES, Library
@@ -16,23 +20,31 @@ from shelfmark.sources.tables import table_path
 from shelfmark.streaming import jobs
 
 
-def _state(spark: SparkSession, job: str, tables_dir: str, inputs: tuple[str, ...]) -> str:
-    fp = store.input_fingerprint(spark, [table_path(tables_dir, n) for n in inputs])
-    return f"{shared_dir(spark)}/shelfmark-streams/{job}/{fp}"
+def _state(spark: SparkSession, job: str, tables_dir: str, streamed: str,
+           fixed: tuple[str, ...] = ()) -> str:
+    """The state folder of a stream over ``streamed``. A table that is a single
+    file cannot grow by new files, so there a changed file is a new stream."""
+    source = table_path(tables_dir, streamed)
+    inputs = [table_path(tables_dir, n) for n in fixed]
+    if not store.is_dir(spark, source):
+        inputs.append(source)
+    of_source = hashlib.sha1(source.encode()).hexdigest()[:16]
+    return (f"{shared_dir(spark)}/shelfmark-streams/{job}/"
+            f"{of_source}-{store.input_fingerprint(spark, inputs)}")
 
 
 def stream_current_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current read per file, kept by a stream over the tag-read log."""
     return jobs.stream_current_tags(
         spark, table_path(tables_dir, "raw_tags"),
-        _state(spark, "stream_current_tags", tables_dir, ("raw_tags",)))
+        _state(spark, "stream_current_tags", tables_dir, "raw_tags"))
 
 
 def stream_read_errors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly read and failure counts, kept by a stream over the log."""
     return jobs.stream_read_errors_hourly(
         spark, table_path(tables_dir, "raw_tags"),
-        _state(spark, "stream_read_errors_hourly", tables_dir, ("raw_tags",)))
+        _state(spark, "stream_read_errors_hourly", tables_dir, "raw_tags"))
 
 
 def stream_album_tag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +53,7 @@ def stream_album_tag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.stream_album_tag_mismatch(
         spark, lib, table_path(tables_dir, "raw_tags"),
         _state(spark, "stream_album_tag_mismatch", tables_dir,
-               ("entries", "raw_tags", "exceptions")))
+               "raw_tags", ("entries", "exceptions")))
 
 
 def stream_route_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,4 +63,4 @@ def stream_route_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.stream_route_decisions(
         spark, lib, table_path(tables_dir, "decisions"),
         _state(spark, "stream_route_decisions", tables_dir,
-               ("entries", "raw_tags", "exceptions", "decisions")))
+               "decisions", ("entries", "raw_tags", "exceptions")))

@@ -62,7 +62,7 @@ def stream_current_tags(spark: SparkSession, raw_tags_path: str, state_dir: str,
     return latest_by_key(state, ["path"]).drop(BATCH)
 
 
-HOURLY_READS = "hour timestamp_ntz, read_id bigint, path string, failed boolean"
+HOURLY_READS = "hour timestamp_ntz, read_id bigint, path string, failed boolean, day date"
 HOURLY = "window_start timestamp_ntz, reads bigint, failed bigint, files bigint"
 
 
@@ -70,17 +70,19 @@ def stream_read_errors_hourly(spark: SparkSession, raw_tags_path: str, state_dir
                               max_files: int | None = None) -> DataFrame:
     """Hourly counts of reads, failed reads and files, revised as late
     rows arrive. Each micro-batch appends its reads to a log partitioned
-    by hour, then recounts only the hours it touched."""
+    by day, then recounts the hours it touched from their days alone."""
     src = _source(spark, raw_tags_path, schemas.RAW_TAGS, max_files).select(
         F.date_trunc("hour", "read_at").cast("timestamp_ntz").alias("hour"), "read_id", "path",
-        F.col("error").isNotNull().alias("failed"))
+        F.col("error").isNotNull().alias("failed"), F.to_date("read_at").alias("day"))
     log = BatchLog(spark, f"{state_dir}/tables")
     reads_schema = spark.createDataFrame([], HOURLY_READS).schema
 
     def handle(df: DataFrame, bid: int) -> None:
-        log.write(df, bid, "reads")
+        log.write(df, bid, "reads", partition_by=["day"])
+        days = [row.day for row in df.select("day").distinct().collect()]   # bounded by the calendar
         touched = df.select("hour").distinct()
-        rows = log.read("reads", reads_schema).join(touched, "hour", "left_semi")
+        rows = log.read("reads", reads_schema).filter(F.col("day").isin(days)).join(
+            touched, "hour", "left_semi")
         hourly = rows.groupBy("hour").agg(
             F.count_distinct("read_id").alias("reads"),
             F.count_distinct(F.when(F.col("failed"), F.col("read_id"))).alias("failed"),

@@ -47,7 +47,9 @@ class BatchLog:
         paths = self.committed_paths(name)
         if not paths:
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(*paths)
+        # The base path lets batches be partitioned; their version is not a column of the log.
+        return self.spark.read.schema(full).option("basePath", f"{self.base}/{name}").parquet(
+            *paths).select(*full.fieldNames())
 
 
 def latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
