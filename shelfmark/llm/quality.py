@@ -10,6 +10,7 @@ or mostly repeated word triples). Everything is a DataFrame expression.
 from __future__ import annotations
 
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,11 +105,15 @@ def text_counts(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMM
                 F.col("n_words") - F.size("common") - F.col("n_mark_words")).alias("word_bins"))
 
 
-def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
+def _shares(counts: Column, total: Column) -> Column:
+    """``total`` is worked out again for every count, so it must be plain arithmetic."""
     return F.transform(counts, lambda x: F.when(total > 0, x / total).otherwise(F.lit(0.0)))
 
 
+def _character_shares() -> Column:
+    return _shares(F.array(*CHARACTER_CLASSES), reduce(add, map(F.col, CHARACTER_CLASSES)))
+
+
 def jensen_shannon(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (base 2, 0 to 1) of two arrays of shares."""
     def term(x: Column, y: Column) -> Column:
@@ -126,9 +131,9 @@ def language_references(counts: DataFrame) -> DataFrame:
     sums = counts.filter(F.col("lang").isNotNull() & (F.col("n_words") > 0)).groupBy("lang").agg(
         *[F.sum(c).alias(c) for c in CHARACTER_CLASSES],
         *[F.sum(F.get("word_bins", F.lit(i))).alias(f"w{i}") for i in range(n_bins)])
-    return sums.select("lang",
-                       _shares(F.array(*CHARACTER_CLASSES)).alias("characters"),
-                       _shares(F.array(*[f"w{i}" for i in range(n_bins)])).alias("words"))
+    bins = [F.col(f"w{i}") for i in range(n_bins)]
+    return sums.select("lang", _character_shares().alias("characters"),
+                       _shares(F.array(*bins), reduce(add, bins)).alias("words"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -142,8 +147,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     counts = cut_lineage(text_counts(docs), "text-counts")
     references = language_references(counts).collect()  # one short row per language
-    characters, words = _shares(F.array(*CHARACTER_CLASSES)), _shares(F.col("word_bins"))
-    judged = counts.withColumn("characters", characters).withColumn("words", words)
+    judged = counts.withColumn("characters", _character_shares()).withColumn(
+        "words", _shares(F.col("word_bins"), F.col("n_words")))   # every word is in one bin
     near = []
     for ref in references:
         of_characters = jensen_shannon(F.col("characters"), F.lit(ref["characters"]))
