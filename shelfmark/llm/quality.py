@@ -1,10 +1,11 @@
 """Quality rules: how far a document's histograms lie from its language's.
 
 A document is described by two histograms: its characters by class, and its
-common words. Reference histograms are summed per language over the whole
-corpus. A document is rejected when it is far, by Jensen-Shannon distance,
-from every language's reference, or when it fails the base rules (too short,
-or mostly repeated word triples). Everything is a DataFrame expression.
+common words. A language's reference is the average over the distinct texts of
+the whole corpus that pass the base rules, so neither copies nor long texts weigh
+more than others. A document is rejected when it is far, by Jensen-Shannon
+distance, from every language's reference, or when it fails the base rules (too
+short, or mostly repeated word triples). Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ MAX_REPEAT_PERCENT = 50        # share of words inside repeated triples
 MAX_CHARACTER_DISTANCE = 0.30  # Jensen-Shannon distance, 0 to 1
 MAX_WORD_DISTANCE = 0.45
 MIN_JUDGED_WORDS = 50          # below this a histogram says too little to reject
+SHARE_UNITS = 10 ** 8          # whole units of a share, whose sums do not depend on their order
 
 
 def _left(text: Column, all_but: str) -> Column:
@@ -57,7 +59,7 @@ def text_counts(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMM
                 ) -> DataFrame:
     """Counts of every whole text, one row for each row of ``docs``.
 
-    Returns doc_id, lang, n_words, word_chars, the character classes,
+    Returns doc_id, lang, text_hash, n_words, word_chars, the character classes,
     n_dup_lines, n_repeat_words and ``word_bins`` (occurrences of each common
     word, of words that begin with a mark, and of all others). A NULL text counts as empty.
     """
@@ -71,7 +73,8 @@ def text_counts(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMM
              .withColumn("lines", F.filter(F.split(text, "\n"),
                                            lambda x: F.trim(F.lit(" \t\x0b\x0c\r"), x) != "")))
     triples = words.select(
-        "doc_id", "lang", F.size("words").cast("long").alias("n_words"),
+        "doc_id", "lang", F.xxhash64("text").alias("text_hash"),
+        F.size("words").cast("long").alias("n_words"),
         F.length("text").cast("long").alias("n_chars"),
         F.length("rest").cast("long").alias("n_rest"),
         _left(F.col("rest"), SYMBOLS).alias("n_symbols"),
@@ -93,7 +96,7 @@ def text_counts(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMM
                                         F.transform("twice", lambda i: i + 2)))
     hits = [(F.size("common") - F.size(F.array_remove("common", w))).cast("long") for w in listed]
     return twice.select(
-        "doc_id", "lang", "n_words", (F.col("n_chars") - F.col("n_spaces")).alias("word_chars"),
+        "doc_id", "lang", "text_hash", "n_words", (F.col("n_chars") - F.col("n_spaces")).alias("word_chars"),
         (F.col("n_chars") - F.col("n_rest")).alias("n_letters"),
         "n_capitals", "n_digits", "n_symbols", "n_spaces",
         (F.col("n_rest") - F.col("n_capitals") - F.col("n_digits") - F.col("n_symbols")
@@ -124,13 +127,24 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
+def _base_failed() -> Column:
+    return ((F.col("n_words") < MIN_WORDS)
+            | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+
+
 def language_references(counts: DataFrame) -> DataFrame:
     """One row per language: shares of the character classes and of the common
-    words, summed over all documents that carry the language."""
+    words, averaged over the distinct texts that carry the language and pass
+    the base rules."""
+    def units(count: Column, total: Column) -> Column:
+        return F.round(count * SHARE_UNITS / total).cast("long")
+
     n_bins = len({w for words in COMMON_WORDS.values() for w in words}) + 2
-    sums = counts.filter(F.col("lang").isNotNull() & (F.col("n_words") > 0)).groupBy("lang").agg(
-        *[F.sum(c).alias(c) for c in CHARACTER_CLASSES],
-        *[F.sum(F.get("word_bins", F.lit(i))).alias(f"w{i}") for i in range(n_bins)])
+    texts = counts.filter(F.col("lang").isNotNull() & ~_base_failed()).dropDuplicates(["lang", "text_hash"])
+    characters = reduce(add, map(F.col, CHARACTER_CLASSES))
+    sums = texts.groupBy("lang").agg(
+        *[F.sum(units(F.col(c), characters)).alias(c) for c in CHARACTER_CLASSES],
+        *[F.sum(units(F.get("word_bins", F.lit(i)), F.col("n_words"))).alias(f"w{i}") for i in range(n_bins)])
     bins = [F.col(f"w{i}") for i in range(n_bins)]
     return sums.select("lang", _character_shares().alias("characters"),
                        _shares(F.array(*bins), reduce(add, bins)).alias("words"))
@@ -160,8 +174,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     nearest = reduce(F.least, near[1:], near[0]) if near else F.struct(
         F.lit(0.0).alias("distance"), F.lit(None).cast("string").alias("lang"),
         F.lit(0.0).alias("characters"), F.lit(0.0).alias("words"))
-    base_failed = ((F.col("n_words") < MIN_WORDS)
-                   | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+    base_failed = _base_failed()
     return judged.withColumn("nearest", nearest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"),

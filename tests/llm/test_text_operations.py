@@ -151,6 +151,22 @@ def test_quality_keeps_clean_and_rejects_junk(spark, tables):
     assert share[1] > 0.99 and share[0] < 0.1
 
 
+def test_copies_of_a_junk_text_do_not_cost_clean_documents(spark, tables):
+    docs = tables("documents").select("doc_id", "text", "lang")
+    clean = tables("labels").filter("quality = 1").select("doc_id")
+    junk = "$$$ 100% FREE >>> CLICK #1 <<< WIN 500 " + " ".join(  # made up for the test
+        f"#{i} ${i * 37 % 1000} >> A{i * 61 % 997}" for i in range(400))
+    copies = spark.range(docs.count() // 2).select(
+        (-1 - F.col("id")).alias("doc_id"), F.lit(junk).alias("text"), F.lit("en").alias("lang"))
+
+    def kept(judged):
+        return {r["doc_id"] for r in judged.filter("kept").join(clean, "doc_id").collect()}
+
+    judged = quality.judge_documents(docs.unionByName(copies))
+    assert kept(judged) == kept(quality.judge_documents(docs))
+    assert judged.filter("doc_id < 0 and (base_failed or kept)").count() == 0
+
+
 def test_token_counts_are_those_of_the_best_path():
     pieces = {"▁": -9.0, "a": -3.0, "b": -3.5, "▁a": -2.0, "ab": -2.5, "▁ab": -6.0, "ba": -4.0}
     counter = token_counts.UnigramCounter(pieces)
