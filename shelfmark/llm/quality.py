@@ -71,7 +71,7 @@ def text_counts(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMM
              # What is left without small letters is short, and holds all other classes.
              .withColumn("rest", F.regexp_replace(text, r"[\p{L}&&[^\p{Lu}]]+", ""))
              .withColumn("lines", F.filter(F.split(text, "\n"),
-                                           lambda x: F.trim(F.lit(" \t\x0b\x0c\r"), x) != "")))
+                                           lambda x: F.trim(x, F.lit(" \t\x0b\x0c\r")) != "")))
     triples = words.select(
         "doc_id", "lang", F.xxhash64("text").alias("text_hash"),
         F.size("words").cast("long").alias("n_words"),

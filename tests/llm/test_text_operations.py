@@ -31,7 +31,8 @@ def _texts() -> list[str | None]:
     shared = _prose(2, 60)
     return [base, " ".join(near), base.upper(), None, "", " \n\t ", "one two", "One  two", "one two three",
             shared + " end", "start " + shared, _prose(3, 30) + shared + _prose(4, 30), "ab" * 400,
-            _prose(5, 3000), "same line\n" * 20, "\x1c é́ don't'. <|endoftext|> ¡Œuf! 12٣", base, base]
+            _prose(5, 3000), "same line\n" * 20, "\x1c é́ don't'. <|endoftext|> ¡Œuf! 12٣", base, base,
+            "one paragraph\n\n\n\nanother one\n \t\n \t\nthe last"]
 
 
 @pytest.fixture(scope="module")
