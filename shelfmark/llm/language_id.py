@@ -65,13 +65,15 @@ class Model:
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> Model:
-    """Fits on about ``sample`` texts of each language, chosen by text hash from
-    all rows with text and lang. Only their n-gram counts reach the driver."""
-    labelled = docs.filter("lang is not null and length(text) > 0").select("text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    """Fits on about ``sample`` distinct texts of each language, chosen by text hash
+    from all rows with text and lang; copies count once. Only their n-gram counts
+    reach the driver."""
+    labelled = docs.filter("lang is not null and length(text) > 0").select(
+        "lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = labelled.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"))
     share = F.lit(float(sample)) / F.col("n") * 2.0 ** 32
     chosen = labelled.join(F.broadcast(sizes), "lang").filter(  # one short row per language
-        F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF)) < share).select("lang", "text")
+        F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF)) < share).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

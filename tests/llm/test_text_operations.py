@@ -196,6 +196,13 @@ def test_languages_of_held_out_documents(tables):
     assert right > 0.95
 
 
+def test_copies_do_not_change_the_language_model(spark):
+    texts = spark.createDataFrame([("en", _prose(20 + i, 40)) for i in range(5)], "lang string, text string")
+    once, often = (language_id.fit(texts.crossJoin(spark.range(n))) for n in (1, 2000))
+    assert often.languages == once.languages == ["en"] * language_id.CENTROIDS
+    assert np.allclose(often.centroids, once.centroids)
+
+
 def test_texts_without_letters_have_no_language(docs):
     found = {r["doc_id"]: r for r in language_id.predict(docs, language_id.fit(docs)).collect()}
     assert {found[i]["lang_pred"] for i in (3, 4, 5)} == {"und"} and found[0]["lang_pred"] != "und"
