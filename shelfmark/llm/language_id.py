@@ -3,7 +3,9 @@
 Texts are vectors of hashed character n-grams, weighted by TF-IDF and scaled to
 length one. Every language has several centroids, found by clustering a bounded
 sample of labelled texts. A text takes the language of the centroid with the
-highest cosine; texts far from all centroids are marked as not accepted.
+highest cosine. It is marked as not accepted when that cosine is well below those
+of nearly all of the language's own texts with as many distinct n-grams, as long
+texts share many hashed n-grams with any language.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from shelfmark.llm.rolling import FOLDED_CODES, row_blocks, text_bytes
 DIMENSIONS = 4096
 SAMPLE = 400            # labelled texts per language that the centroids are fitted on
 CENTROIDS = 4           # per language
-LEAST_COSINE = 0.15     # below this a text is not accepted
+LIMIT_GROUP = 50        # texts of similar length that a limit is taken from
+LIMIT_QUANTILE = 0.02   # of the cosines in a group
+LIMIT_MARGIN = 0.8      # the limit lies this much below, as other languages lie far lower
 UNKNOWN = "und"
 
 
@@ -59,9 +63,35 @@ def cluster(points: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
+def left_out_cosines(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Cosine of every point with its nearest centroid, had the point itself not
+    been part of that centroid."""
+    cosines = points @ centroids.T
+    own = cosines.argmax(1)
+    others = np.stack([points[own == c].sum(0) for c in range(len(centroids))])[own] - points
+    cosines[np.arange(len(points)), own] = (others * points).sum(1) / np.maximum(
+        np.linalg.norm(others, axis=1), 1e-12)
+    return cosines.max(1)
+
+
+def least_cosines(grams: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Limits for 0 to ``DIMENSIONS`` distinct grams, from texts of one language.
+
+    Cosines grow about with the root of the number of grams, so a low quantile of
+    their ratio is taken from groups of similar texts and interpolated. For more
+    grams than any text has, the limit stays as it is.
+    """
+    groups = np.array_split(np.argsort(grams, kind="stable"), max(1, len(grams) // LIMIT_GROUP))
+    ratios = [np.quantile(cosines[g] / np.sqrt(grams[g]), LIMIT_QUANTILE) for g in groups]
+    n = np.minimum(np.arange(DIMENSIONS + 1), grams.max())
+    return np.interp(n, [np.median(grams[g]) for g in groups], ratios) * np.sqrt(n) * LIMIT_MARGIN
+
+
 class Model:
-    def __init__(self, idf: np.ndarray, centroids: np.ndarray, languages: list[str]):
-        self.idf, self.centroids, self.languages = idf, centroids, languages
+    """``languages`` and ``limits`` (a row of ``least_cosines``) belong to the centroids."""
+
+    def __init__(self, idf: np.ndarray, centroids: np.ndarray, languages: list[str], limits: np.ndarray):
+        self.idf, self.centroids, self.languages, self.limits = idf, centroids, languages, limits
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> Model:
@@ -87,23 +117,29 @@ def fit(docs: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> Mo
 
     table = chosen.mapInArrow(count, "lang string, grams array<float>").toArrow()
     if not len(table):
-        return Model(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [])
+        return Model(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], np.zeros((0, DIMENSIONS + 1)))
     counts = table.column("grams").combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
     lang = np.array(table.column("lang").to_pylist(), dtype=object)
     order = np.lexsort((counts @ np.arange(1, DIMENSIONS + 1), lang))  # the same model in every run
     counts, lang = counts[order], lang[order]
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1
-    points = vectors(counts, idf)
-    found = [(name, cluster(points[lang == name], centroids)) for name in sorted(set(lang))]
-    return Model(idf, np.vstack([c for _, c in found]), [name for name, c in found for _ in c])
-
-
-def predict(docs: DataFrame, model: Model, least_cosine: float = LEAST_COSINE) -> DataFrame:
+    points, grams = vectors(counts, idf), (counts > 0).sum(1)
+    fitted, languages, limits = [], [], []
+    for name in sorted(set(lang)):
+        own = lang == name
+        found = cluster(points[own], centroids)
+        fitted.append(found)
+        languages += [name] * len(found)
+        limits += [least_cosines(grams[own], left_out_cosines(points[own], found))] * len(found)
+    return Model(idf, np.vstack(fitted), languages, np.stack(limits))
+
+
+def predict(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, lang_pred, score (cosine, 0 to 1) and accepted for every row.
 
     Whole texts are read. A NULL text or one without a letter is ``und`` with
-    score 0, and so is every text when the model has no language. Repeated rows
-    are predicted alike.
+    score 0 and not accepted, and so is every text when the model has no language.
+    Repeated rows are predicted alike.
     """
     languages = np.array([*model.languages, UNKNOWN], dtype=object)
 
@@ -114,14 +150,16 @@ def predict(docs: DataFrame, model: Model, least_cosine: float = LEAST_COSINE) -
             for lo, hi in row_blocks(offsets):
                 counts = gram_counts(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
                 best, score = np.full(hi - lo, len(model.languages)), np.zeros(hi - lo)
+                accepted = np.zeros(hi - lo, bool)
                 if model.languages:
                     cosines = vectors(counts, model.idf) @ model.centroids.T
                     known = letters[lo:hi]
                     best[known] = cosines.argmax(1)[known]
                     score[known] = np.clip(cosines.max(1)[known], 0, 1)
+                    accepted[known] = score[known] >= model.limits[best[known], (counts[known] > 0).sum(1)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(lo, hi - lo), pa.array(languages[best], pa.string()),
-                    pa.array(score), pa.array(score >= least_cosine)],
+                    pa.array(score), pa.array(accepted)],
                     names=["doc_id", "lang_pred", "score", "accepted"])
 
     letters: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

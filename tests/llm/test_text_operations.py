@@ -203,6 +203,20 @@ def test_copies_do_not_change_the_language_model(spark):
     assert np.allclose(often.centroids, once.centroids)
 
 
+def test_texts_in_an_unknown_language_are_not_accepted(spark, tables):
+    docs = tables("documents").filter("lang is not null").select("doc_id", "text", "lang")
+    test = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit(docs.filter(~test & (F.col("lang") != "es")))
+    rng = random.Random(7)
+    greek = [(-n, " ".join("".join(rng.choices("αβγδεζηθικλμνξοπρστυφχψω", k=rng.randint(2, 9))) for _ in range(n)),
+              "el") for n in (60, 200, 1000, 5000)]  # made up for the test
+    tried = docs.filter(test | (F.col("lang") == "es")).unionByName(spark.createDataFrame(greek, docs.schema))
+    share = {r["lang"]: r["share"] for r in language_id.predict(tried, model).join(tried, "doc_id").groupBy(
+        "lang").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert share["el"] == 0 and share["es"] < 0.15
+    assert min(share[known] for known in ("en", "de", "fr")) > 0.9
+
+
 def test_texts_without_letters_have_no_language(docs):
     found = {r["doc_id"]: r for r in language_id.predict(docs, language_id.fit(docs)).collect()}
     assert {found[i]["lang_pred"] for i in (3, 4, 5)} == {"und"} and found[0]["lang_pred"] != "und"
