@@ -4,8 +4,9 @@ Every stage takes (spark, docs, tables_dir) and works on all that the stage
 before it kept. All but the last return the columns of ``docs``. ``run``
 writes each stage's result to the shared folder and reads it back.
 
-Rows that share a doc_id are one document: they are kept or dropped together.
-NULL texts count as empty, and columns beyond doc_id, text, lang, source and
+Rows that share both doc_id and text are one document: they are kept or dropped
+together. Other texts under the same doc_id, or without one, are documents of
+their own. NULL texts count as empty, and columns beyond doc_id, text, lang, source and
 n_chars pass through.
 """
 
@@ -19,26 +20,50 @@ from shelfmark.llm.queries import word_vocabulary
 from shelfmark.sources.store import cut_lineage
 
 
-def _of_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id, NULL included, is among ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, one number for each pair of doc_id and text.
+
+    It is the doc_id itself, save for further texts under the same doc_id and for
+    rows without one: they get hashes from 2^62 on, behind the usual ids.
+    """
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit("")))
+    further = F.shiftrightunsigned(F.xxhash64(doc_id, text_hash), 2).bitwiseOR(F.lit(1 << 62))
+    shared = cut_lineage(docs.select(doc_id.alias("_id"), text_hash.alias("_hash")).filter("_id is not null")
+                         .groupBy("_id").agg(F.min("_hash").alias("_first"), F.max("_hash").alias("_last"))
+                         .filter("_first < _last").drop("_last"), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("_key", F.coalesce(doc_id, further))
+    first = F.coalesce(F.col("_first") == text_hash, F.lit(True))
+    return docs.join(shared, doc_id == F.col("_id"), "left").withColumn(
+        "_key", F.when(doc_id.isNotNull() & first, doc_id).otherwise(further)).drop("_id", "_first")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn("doc_id", F.col("_key")).drop("_key")
+
+
+def _of_keys(keyed: DataFrame, decided: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is among the doc_ids of ``decided``."""
+    keys = decided.select(F.col("doc_id").alias("_kept_key")).distinct()
+    return keyed.join(keys, F.col("_key") == F.col("_kept_key"), "left_semi")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return _of_ids(docs, quality.judge_documents(docs).filter("kept"))
+    keyed = _keyed(docs)
+    return _of_keys(keyed, quality.judge_documents(_by_key(keyed)).filter("kept")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of every group of near-duplicates."""
-    kept = cut_lineage(near_duplicates.near_duplicates(docs).filter("kept").groupBy("doc_id").agg(
+    keyed = _keyed(docs)
+    kept = cut_lineage(near_duplicates.near_duplicates(_by_key(keyed)).filter("kept").groupBy("doc_id").agg(
         F.count("*").alias("rows")), "kept-documents")
-    again = kept.filter("rows > 1 and doc_id is not null")
-    once = _of_ids(docs, kept.filter("rows = 1 or doc_id is null"))
-    if again.isEmpty():
-        return once
-    return once.unionByName(_of_ids(docs, again).dropDuplicates(["doc_id"]))
+    again = kept.filter("rows > 1")
+    once = _of_keys(keyed, kept.filter("rows = 1"))
+    if not again.isEmpty():
+        once = once.unionByName(_of_keys(keyed, again).dropDuplicates(["_key"]))
+    return once.select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,10 +80,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or drops documents so that the sources reach their target weights."""
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").cast("long").alias("_mixed_id")).agg(
+    keyed = _keyed(docs)
+    copies = mixing.mix_sources(_by_key(keyed)).groupBy(F.col("doc_id").alias("_key")).agg(
         F.max("copies").alias("_copies"))
-    taken = docs.join(copies.filter("_copies > 0"),
-                      F.col("doc_id").cast("long").eqNullSafe(F.col("_mixed_id")))
+    taken = keyed.join(copies.filter("_copies > 0"), "_key")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
