@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import (embedding_duplicates, language_id, mixing, near_duplicates,
-                           packing, quality, repeated_passages, token_counts, url_filter,
+                           packing, phrases, quality, repeated_passages, token_counts, url_filter,
                            web_archives)
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -88,3 +88,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.9 or more."""
     return embedding_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def mined_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
