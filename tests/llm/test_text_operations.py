@@ -113,6 +113,18 @@ def test_packing_keeps_every_token_and_wastes_little(spark, docs):
     assert len(by_sequence) <= len(at_once)
 
 
+def test_ids_of_words_are_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words, rng = packing.WordIds(tokenizer), random.Random(6)
+    letters = ["GAZİ", ".", "İ", "a", "É", "'", "s", "1", "½", "ß", ",", "!", '"', "é", "\u0301", "\u0338", "=", "中",
+               "\u0307", "\x85", "\xa0", "\u212a", " ", "\n", "\t", "ﬁ", "ᾳ", "Σ", "\u0958", "…", "<|endoftext|>"]
+    texts = ["GAZİ.", "\u0958.", *("".join(rng.choices(letters, k=rng.randint(1, 7))) for _ in range(5000))]
+    for text in texts:
+        assert np.frombuffer(words.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_reaches_its_targets(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), F.col("id").cast("int") % 7 + 1).alias("text"),
