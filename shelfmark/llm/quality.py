@@ -1,9 +1,10 @@
 """Quality rules: how far a document's histograms lie from its language's.
 
 A document is described by two histograms: its characters by class, and its
-common words. A language's reference is the average over the distinct texts of
-the whole corpus that pass the base rules, so neither copies nor long texts weigh
-more than others. A document is rejected when it is far, by Jensen-Shannon
+common words, which are those that the most documents of each language hold. A
+language's reference is the average over the distinct texts of the whole corpus
+that pass the base rules, so neither copies nor long texts weigh more than
+others; a language with too few such texts has none. A document is rejected when it is far, by Jensen-Shannon
 distance, from every language's reference, or when it fails the base rules (too
 short, or mostly repeated word triples). Everything is a DataFrame expression.
 """
@@ -13,28 +14,22 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.words import SEPARATOR, word_array
 from shelfmark.sources.store import cut_lineage
 
-# The most common words of each language. Two further bins hold words that begin
-# with a mark and all other words.
-COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "a", "in", "is", "that", "it", "for", "on", "was"),
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf"),
-    "fr": ("de", "la", "le", "et", "les", "des", "un", "en", "du", "que", "est", "une"),
-    "es": ("de", "la", "que", "el", "en", "y", "los", "se", "del", "las", "por", "un"),
-}
 SYMBOLS = r"[^#*$%&|<>]+"
 CHARACTER_CLASSES = ("n_letters", "n_capitals", "n_digits", "n_marks", "n_symbols", "n_spaces")
 
-MIN_WORDS = 50                 # shorter documents fail the base rules
+MIN_WORDS = 50                 # shorter documents fail the base rules: their histograms say too little
 MAX_REPEAT_PERCENT = 50        # share of words inside repeated triples
 MAX_CHARACTER_DISTANCE = 0.30  # Jensen-Shannon distance, 0 to 1
 MAX_WORD_DISTANCE = 0.45
-MIN_JUDGED_WORDS = 50          # below this a histogram says too little to reject
+WORDS_PER_LANGUAGE = 12        # common words; two more bins hold words that begin with a mark, and all others
+LONGEST_COMMON = 5             # letters: common words are short, and most of a vocabulary is not
+MIN_TEXTS = 20                 # distinct texts that a language's reference needs
 SHARE_UNITS = 10 ** 8          # whole units of a share, whose sums do not depend on their order
 
 
@@ -55,15 +50,23 @@ def _repeated_positions() -> Column:
     return F.when(F.size(F.array_distinct("triples")) < F.size("triples"), ordered)
 
 
-def text_counts(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMMON_WORDS,
-                ) -> DataFrame:
+def common_words(docs: DataFrame, per_language: int = WORDS_PER_LANGUAGE) -> list[str]:
+    """The short words, in small letters, that the most documents of each language hold."""
+    words = docs.filter("lang is not null").select(
+        "lang", F.explode(F.array_distinct(word_array(F.lower("text")))).alias("word")).filter(
+        F.length("word") <= LONGEST_COMMON).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    listed = words.filter(F.col("n") >= MIN_TEXTS).withColumn("place", place).filter(F.col("place") <= per_language)
+    return sorted(r["word"] for r in listed.select("word").distinct().collect())  # a dozen for each language
+
+
+def text_counts(docs: DataFrame, listed: list[str]) -> DataFrame:
     """Counts of every whole text, one row for each row of ``docs``.
 
     Returns doc_id, lang, text_hash, n_words, word_chars, the character classes,
-    n_dup_lines, n_repeat_words and ``word_bins`` (occurrences of each common
-    word, of words that begin with a mark, and of all others). A NULL text counts as empty.
+    n_dup_lines, n_repeat_words and ``word_bins`` (occurrences of each ``listed``
+    word, of other words that begin with a mark, and of all others). A NULL text counts as empty.
     """
-    listed = sorted({w for words in common_words.values() for w in words})
     either_case = sorted({*listed, *(w.capitalize() for w in listed)})
     text = F.col("text")
     words = (docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
@@ -83,7 +86,8 @@ def text_counts(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMM
         _left(F.col("rest"), r"[^\x20\x09-\x0D]+").alias("n_spaces"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform(F.filter("words", lambda w: w.isin(*either_case)), F.lower).alias("common"),
-        F.size(F.filter("words", _begins_with_mark)).cast("long").alias("n_mark_words"),
+        F.size(F.filter("words", lambda w: _begins_with_mark(w) & ~w.isin(*either_case))).cast("long")
+        .alias("n_mark_words"),
         F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
                     lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
         .alias("triples"))
@@ -132,19 +136,20 @@ def _base_failed() -> Column:
             | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 
 
-def language_references(counts: DataFrame) -> DataFrame:
-    """One row per language: shares of the character classes and of the common
-    words, averaged over the distinct texts that carry the language and pass
-    the base rules."""
+def language_references(counts: DataFrame, n_bins: int) -> DataFrame:
+    """One row per language: shares of the character classes and of the ``n_bins``
+    word bins, averaged over the distinct texts that carry the language and pass
+    the base rules. Languages with fewer than ``MIN_TEXTS`` of them are left out."""
     def units(count: Column, total: Column) -> Column:
         return F.round(count * SHARE_UNITS / total).cast("long")
 
-    n_bins = len({w for words in COMMON_WORDS.values() for w in words}) + 2
     texts = counts.filter(F.col("lang").isNotNull() & ~_base_failed()).dropDuplicates(["lang", "text_hash"])
     characters = reduce(add, map(F.col, CHARACTER_CLASSES))
     sums = texts.groupBy("lang").agg(
+        F.count("*").alias("n_texts"),
         *[F.sum(units(F.col(c), characters)).alias(c) for c in CHARACTER_CLASSES],
-        *[F.sum(units(F.get("word_bins", F.lit(i)), F.col("n_words"))).alias(f"w{i}") for i in range(n_bins)])
+        *[F.sum(units(F.get("word_bins", F.lit(i)), F.col("n_words"))).alias(f"w{i}") for i in range(n_bins)]
+    ).filter(F.col("n_texts") >= MIN_TEXTS)
     bins = [F.col(f"w{i}") for i in range(n_bins)]
     return sums.select("lang", _character_shares().alias("characters"),
                        _shares(F.array(*bins), reduce(add, bins)).alias("words"))
@@ -154,13 +159,14 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """Counts and verdict of every document, one row per row of ``docs``.
 
     A document passes when it meets the base rules and lies within both
-    distances of at least one language's reference. Documents with fewer than
-    ``MIN_JUDGED_WORDS`` words are left to the base rules. NULL and empty texts
-    have no words, so they fail; repeated rows are judged alike; in a corpus
-    without any language label only the base rules apply.
+    distances of at least one language's reference, whatever its own label. Texts of a
+    language too rare for a reference are thus held against the others. NULL and empty
+    texts have no words, so they fail; repeated rows are judged alike; in a corpus
+    without any reference only the base rules apply.
     """
-    counts = cut_lineage(text_counts(docs), "text-counts")
-    references = language_references(counts).collect()  # one short row per language
+    listed = common_words(docs)
+    counts = cut_lineage(text_counts(docs, listed), "text-counts")
+    references = language_references(counts, len(listed) + 2).collect()  # one short row per language
     judged = counts.withColumn("characters", _character_shares()).withColumn(
         "words", _shares(F.col("word_bins"), F.col("n_words")))   # every word is in one bin
     near = []
@@ -178,8 +184,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     return judged.withColumn("nearest", nearest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"),
-        (~base_failed & ((F.col("n_words") < MIN_JUDGED_WORDS)
-                         | (F.col("nearest.distance") <= 1))).alias("kept"),
+        (~base_failed & (F.col("nearest.distance") <= 1)).alias("kept"),
         F.col("nearest.distance").alias("distance"), F.col("nearest.lang").alias("nearest_lang"),
         F.col("nearest.characters").alias("character_distance"),
         F.col("nearest.words").alias("word_distance"))

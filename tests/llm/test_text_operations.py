@@ -150,8 +150,9 @@ def test_quality_counts_match_a_plain_count(docs):
         triples = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
         seen = Counter(triples)
         repeated = {i + j for i, t in enumerate(triples) if seen[t] > 1 for j in range(3)}
-        assert (r["n_words"], r["word_chars"], r["n_dup_lines"], r["n_repeat_words"]) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert (r["n_words"], r["word_chars"], r["n_dup_lines"], r["n_repeat_words"], r["n_symbols"]) == (
+            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated),
+            len(re.findall(r"[#*$%&|<>]", text)))
         assert r["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
         assert not (r["kept"] and r["base_failed"])
 
@@ -164,6 +165,55 @@ def test_quality_keeps_clean_and_rejects_junk(spark, tables):
     assert share[1] > 0.99 and share[0] < 0.1
 
 
+def _histograms(text: str, listed: list[str]) -> tuple[list[float], list[float]]:
+    """Shares of the character classes and of the word bins, counted one by one."""
+    classes = [0] * 6
+    for c in text:
+        kind = (3 + (c in "#*$%&|<>")) if not (c.isalpha() or c in "0123456789 \t\n\x0b\x0c\r") else (
+            5 if c.isspace() else 2 if c.isdigit() else 1 if c.isupper() else 0)
+        classes[kind] += 1
+    words = WORDS.findall(text)
+    bins = [0] * (len(listed) + 2)
+    for w in words:
+        if w.lower() in listed and w in (w.lower(), w.capitalize()):
+            bins[listed.index(w.lower())] += 1
+        else:
+            bins[-1 - (w[0].isascii() and not w[0].isalnum())] += 1
+    return [n / len(text) for n in classes], [n / len(words) for n in bins]
+
+
+def _distance(p: list[float], q: list[float]) -> float:
+    return math.sqrt(max(0.0, sum(x * math.log2(2 * x / (x + y)) for a in ((p, q), (q, p))
+                                  for x, y in zip(*a) if x > 0) / 2))
+
+
+def test_quality_verdicts_match_a_plain_calculation(tables):
+    docs = tables("documents")
+    rows, listed = {r["doc_id"]: r for r in docs.collect()}, quality.common_words(docs)
+    judged = {r["doc_id"]: r for r in quality.judge_documents(docs).collect()}
+    whole = {i: _histograms(rows[i]["text"], listed) for i, r in judged.items() if not r["base_failed"]}
+    texts: dict[str, dict[str, int]] = {}
+    for i in whole:
+        if rows[i]["lang"]:
+            texts.setdefault(rows[i]["lang"], {})[rows[i]["text"]] = i
+    references = [[np.mean([whole[i][part] for i in of_lang.values()], axis=0).tolist() for part in (0, 1)]
+                  for of_lang in texts.values() if len(of_lang) >= quality.MIN_TEXTS]
+    assert len(references) > 1
+    for i, (characters, words) in whole.items():
+        nearest = min(max(_distance(characters, c) / quality.MAX_CHARACTER_DISTANCE,
+                          _distance(words, w) / quality.MAX_WORD_DISTANCE) for c, w in references)
+        assert judged[i]["distance"] == pytest.approx(nearest, abs=1e-4)
+        assert judged[i]["kept"] == (nearest <= 1) or abs(nearest - 1) < 1e-4
+
+
+def test_one_text_does_not_make_a_reference(spark, tables):
+    docs = tables("documents").select("doc_id", "text", "lang")
+    junk = [(-1 - i, " ".join(f"#{k * 7919 + i} $$ %%{k} <<" for k in range(200)), lang)  # made up for the test
+            for i, lang in enumerate(["xx", "en"])]
+    judged = quality.judge_documents(docs.unionByName(spark.createDataFrame(junk, docs.schema)))
+    assert [r["kept"] for r in judged.filter("doc_id < 0 and not base_failed").collect()] == [False, False]
+
+
 def test_copies_of_a_junk_text_do_not_cost_clean_documents(spark, tables):
     docs = tables("documents").select("doc_id", "text", "lang")
     clean = tables("labels").filter("quality = 1").select("doc_id")
