@@ -12,7 +12,7 @@ n_chars pass through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import mixing, near_duplicates, packing, quality, repeated_passages
@@ -21,37 +21,36 @@ from shelfmark.sources.store import cut_lineage
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``, one number for each pair of doc_id and text.
+    """Every row of ``docs`` whole, as ``document``, with ``key``: one number for each pair of doc_id and text.
 
     It is the doc_id itself, save for further texts under the same doc_id and for
     rows without one: they get hashes from 2^62 on, behind the usual ids.
     """
-    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit("")))
-    further = F.shiftrightunsigned(F.xxhash64(doc_id, text_hash), 2).bitwiseOR(F.lit(1 << 62))
-    shared = cut_lineage(docs.select(doc_id.alias("_id"), text_hash.alias("_hash")).filter("_id is not null")
-                         .groupBy("_id").agg(F.min("_hash").alias("_first"), F.max("_hash").alias("_last"))
-                         .filter("_first < _last").drop("_last"), "shared-ids")
+    rows = docs.select(F.struct("*").alias("document")).withColumn("id", F.col("document.doc_id").cast("long")).withColumn(
+        "hash", F.xxhash64(F.coalesce("document.text", F.lit(""))))
+    further = F.shiftrightunsigned(F.xxhash64("id", "hash"), 2).bitwiseOR(F.lit(1 << 62))
+    shared = cut_lineage(rows.filter("id is not null").groupBy("id").agg(
+        F.min("hash").alias("first"), F.max("hash").alias("last")).filter("first < last").drop("last"), "shared-ids")
     if shared.isEmpty():
-        return docs.withColumn("_key", F.coalesce(doc_id, further))
-    first = F.coalesce(F.col("_first") == text_hash, F.lit(True))
-    return docs.join(shared, doc_id == F.col("_id"), "left").withColumn(
-        "_key", F.when(doc_id.isNotNull() & first, doc_id).otherwise(further)).drop("_id", "_first")
+        return rows.select("document", F.coalesce("id", further).alias("key"))
+    own = F.col("id").isNotNull() & F.coalesce(F.col("first") == F.col("hash"), F.lit(True))
+    return rows.join(shared, "id", "left").select("document", F.when(own, F.col("id")).otherwise(further).alias("key"))
 
 
 def _by_key(keyed: DataFrame) -> DataFrame:
-    return keyed.withColumn("doc_id", F.col("_key")).drop("_key")
+    """What the operators read of a document, under its key as doc_id."""
+    return keyed.select(F.col("key").alias("doc_id"), "document.text", "document.lang", "document.source")
 
 
 def _of_keys(keyed: DataFrame, decided: DataFrame) -> DataFrame:
     """The rows of ``keyed`` whose key is among the doc_ids of ``decided``."""
-    keys = decided.select(F.col("doc_id").alias("_kept_key")).distinct()
-    return keyed.join(keys, F.col("_key") == F.col("_kept_key"), "left_semi")
+    return keyed.join(decided.select(F.col("doc_id").alias("key")).distinct(), "key", "left_semi")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     keyed = _keyed(docs)
-    return _of_keys(keyed, quality.judge_documents(_by_key(keyed)).filter("kept")).select(docs.columns)
+    return _of_keys(keyed, quality.judge_documents(_by_key(keyed)).filter("kept")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -62,29 +61,34 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     again = kept.filter("rows > 1")
     once = _of_keys(keyed, kept.filter("rows = 1"))
     if not again.isEmpty():
-        once = once.unionByName(_of_keys(keyed, again).dropDuplicates(["_key"]))
-    return once.select(docs.columns)
+        once = once.unionByName(_of_keys(keyed, again).dropDuplicates(["key"]))
+    return once.select("document.*")
+
+
+def _whole_characters(kept: Column) -> Column:
+    """The text of UTF-8 bytes, without bytes of characters that were cut apart."""
+    character = r"([\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]"
+    one_by_byte = F.regexp_replace(F.decode(kept, "ISO-8859-1"), character, "$1")
+    return F.decode(F.encode(one_by_byte, "ISO-8859-1"), "UTF-8")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages that stand in several places; characters cut in half go too."""
     cut = repeated_passages.remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") > 0, F.replace(
-        F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))).otherwise(
-        F.col("document.text"))
-    out = cut.select("document.*", text.alias("_left")).withColumn("text", F.col("_left")).drop("_left")
+    text = F.when(F.col("n_removed") > 0, _whole_characters(F.col("kept"))).otherwise(F.col("document.text"))
+    out = cut.select("document", text.alias("left"))
+    changed = {"text": F.col("left")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        changed["n_chars"] = F.length("left").cast(docs.schema["n_chars"].dataType)
+    return out.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or drops documents so that the sources reach their target weights."""
     keyed = _keyed(docs)
-    copies = mixing.mix_sources(_by_key(keyed)).groupBy(F.col("doc_id").alias("_key")).agg(
-        F.max("copies").alias("_copies"))
-    taken = keyed.join(copies.filter("_copies > 0"), "_key")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = mixing.mix_sources(_by_key(keyed)).groupBy(F.col("doc_id").alias("key")).agg(
+        F.max("copies").alias("copies")).filter("copies > 0")
+    return keyed.join(copies, "key").select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
