@@ -10,13 +10,10 @@ Jaccard similarity: the sum of the lesser weights over that of the greater.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfmark.llm.rolling import mixed, row_blocks, text_bytes
 from shelfmark.llm.shingles import word_hashes
@@ -76,33 +73,29 @@ def weighted_samples(terms: np.ndarray, weights: np.ndarray, begins: np.ndarray,
     return out
 
 
-def add_fingerprints(docs: DataFrame, text: str = "text", into: str = "fingerprint",
-                     coordinates: int = COORDINATES) -> DataFrame:
-    """``docs`` with the fingerprint of column ``text`` in column ``into``, as an array of numbers.
+def _of_texts(texts: pa.Array, coordinates: int) -> pa.Array:
+    data, offsets = text_bytes(texts)
+    found = np.zeros((len(texts), coordinates), np.uint16)
+    for first, last in row_blocks(offsets):
+        lo, hi = offsets[first], offsets[last]
+        terms, counts, begins = weighted_words(data[lo:hi], offsets[first:last + 1] - lo)
+        full = np.diff(begins) > 0
+        if full.any():
+            found[first:last][full] = weighted_samples(terms, counts, begins[:-1][full], coordinates)
+    ends = np.arange(0, found.size + 1, coordinates, dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, found.ravel().view(np.int16))
+
+
+def fingerprint(text: Column | str, coordinates: int = COORDINATES) -> Column:
+    """Fingerprint of a text column, as an array of numbers.
 
     Equal texts have equal fingerprints, and A-Z counts as a-z. NULL texts and texts without words
-    have zeros alone, which are like each other and like no other fingerprint. All rows and columns
-    stay; a column that is already called ``into`` is replaced.
+    have zeros alone, which are like each other and like no other fingerprint.
     """
-    kept = docs.drop(into)
-
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(text))
-            for first, last in row_blocks(offsets):
-                lo, hi = offsets[first], offsets[last]
-                terms, counts, begins = weighted_words(data[lo:hi], offsets[first:last + 1] - lo)
-                found = np.zeros((last - first, coordinates), np.uint16)
-                full = np.diff(begins) > 0
-                if full.any():
-                    found[full] = weighted_samples(terms, counts, begins[:-1][full], coordinates)
-                column = pa.FixedSizeListArray.from_arrays(found.ravel().view(np.int16), coordinates)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(first, last - first).columns, column.cast(pa.list_(pa.int16()))],
-                    names=[*batch.schema.names, into])
-
-    schema = T.StructType([*kept.schema.fields, T.StructField(into, T.ArrayType(T.ShortType()))])
-    return kept.mapInArrow(fingerprint, schema)
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return _of_texts(texts, coordinates)
+
+    return F.arrow_udf(of_texts, "array<short>")(text)
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

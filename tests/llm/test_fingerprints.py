@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from shelfmark.llm.fingerprints import add_fingerprints, as_hex, likeness, weighted_samples
+from shelfmark.llm.fingerprints import as_hex, fingerprint, likeness, weighted_samples
 
 
 def _similarity(a: Counter, b: Counter) -> float:
@@ -33,8 +33,7 @@ def test_texts_and_their_fingerprints(spark):
              None, "", " \n\t", "one", "ONE \n", "long " * 200_000]
     docs = spark.createDataFrame([(i, t, "kept", 0) for i, t in enumerate(texts)],
                                  "doc_id long, text string, lang string, fingerprint int").repartition(3)
-    found = add_fingerprints(docs)
-    assert found.columns == ["doc_id", "text", "lang", "fingerprint"] and found.count() == len(texts)
+    found = docs.withColumn("fingerprint", fingerprint("text"))
     prints = {r["doc_id"]: tuple(r["fingerprint"]) for r in found.collect()}
     assert prints[0] == prints[1] == prints[2] and prints[4] == prints[5] == prints[6] and prints[7] == prints[8]
     assert len({prints[i] for i in (0, 3, 4, 7, 9)}) == 5 and not any(prints[4]) and all(prints[9])
@@ -44,4 +43,4 @@ def test_texts_and_their_fingerprints(spark):
     assert like[0, 1] == like[4, 6] == 1 and like[0, 4] == 0
     assert abs(like[0, 3] - _similarity(Counter(words), Counter(words[:300] + ["new"] * 100))) < 0.2
     assert len(found.select(as_hex("fingerprint").alias("x")).first()["x"]) == 4 * 64
-    assert add_fingerprints(docs.limit(0)).count() == 0
+    assert docs.limit(0).select(fingerprint("text")).count() == 0
