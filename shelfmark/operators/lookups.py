@@ -84,3 +84,32 @@ def year_verdicts(dates: DataFrame) -> DataFrame:
     )
     return dates.select("album_path", "artist", "album", "year", "tagged",
                         lookup.cast("int").alias("lookup_year"), result.alias("result"))
+
+
+def outstanding_downloads(requests: DataFrame, conflicts: DataFrame, albums: DataFrame, responses: DataFrame,
+                          release_pages: DataFrame, cover_images: DataFrame) -> DataFrame:
+    """What the fetcher still has to download: (kind, url, reason).
+
+    'lookup': requests without a reply ('new') or whose latest reply is not an album ('failed').
+    'page': album pages that replies to year conflicts link and that were never fetched.
+    'image': covers for albums without a visible image, never fetched or fetched empty.
+    """
+    latest = responses.groupBy("artist", "album").agg(F.max(F.struct("fetched_at", "json"))["json"].alias("json"))
+    valid = F.try_parse_json("json").isNotNull()
+    replies = latest.select(
+        "artist", "album", F.coalesce(valid & F.get_json_object("json", "$.album").startswith("{"), F.lit(False)).alias("usable"),
+        F.get_json_object("json", "$.album.url").alias("page"),
+        F.get_json_object("json", "$.album.image[2]['#text']").alias("image"))
+    asked = requests.join(replies, ["artist", "album"], "left")
+    lookups = asked.filter(~F.coalesce("usable", F.lit(False))).select(
+        F.lit("lookup").alias("kind"), "url", F.when(F.col("usable").isNull(), "new").otherwise("failed").alias("reason"))
+    answered = asked.filter("usable")
+    pages = answered.join(conflicts.select("artist", "album"), ["artist", "album"], "left_semi").select(
+        F.col("page").alias("url")).join(release_pages.select("url"), "url", "left_anti").select(
+        F.lit("page").alias("kind"), "url", F.lit("new").alias("reason"))
+    bare = albums.filter("images is null").select("artist", F.col("album_name").alias("album"))
+    fetched = cover_images.groupBy("url").agg(F.max(F.length("data")).alias("size"))
+    images = answered.join(bare, ["artist", "album"], "left_semi").select(F.col("image").alias("url")).join(
+        fetched, "url", "left").filter("size is null or size = 0").select(
+        F.lit("image").alias("kind"), "url", F.when(F.col("size").isNull(), "new").otherwise("failed").alias("reason"))
+    return lookups.unionByName(pages).unionByName(images).filter("url <> ''").distinct()

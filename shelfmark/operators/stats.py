@@ -96,3 +96,47 @@ def approx_duration_quantiles(tracks: DataFrame, accuracy: int = 10000) -> DataF
         F.count("*").alias("n_tracks"), q.alias("q")).select(
         "ext", "n_tracks", F.col("q")[0].cast("long").alias("p50"),
         F.col("q")[1].cast("long").alias("p90"), F.col("q")[2].cast("long").alias("p99"))
+
+
+def collection_totals(tracks: DataFrame, albums: DataFrame) -> DataFrame:
+    """Albums, tracks, size and play time by decade, format and artist, with subtotals.
+
+    ``level`` names what a row is for: 'all', 'decade', 'format' (within a decade) or 'artist'
+    (within a decade and format). The decade is that of the folder's year; folders without one
+    form a group of their own. Tracks are first added up by album and format, which leaves
+    little to count for the subtotals.
+    """
+    decade = F.when(F.col("year").rlike("^[0-9]{4}"), F.floor(F.substring("year", 1, 4).cast("int") / 10).cast("int") * 10)
+    years = albums.select(F.col("path").alias("album_path"), decade.alias("decade"))
+    by_album = tracks.groupBy("album_path", "ext", "artist").agg(
+        F.count("*").alias("n_tracks"), F.sum("filesize").alias("size"), F.sum("duration_s").alias("seconds"))
+    sums = [F.sum(c).alias(c) for c in ("n_tracks", "size", "seconds")]
+    levels = by_album.join(years, "album_path").rollup("decade", "ext", "artist").agg(
+        F.grouping_id().alias("id"), F.count_distinct("album_path").alias("n_albums"), *sums)
+    named = levels.filter("id < 7").withColumn("level", F.when(F.col("id") == 3, "decade").when(
+        F.col("id") == 1, "format").otherwise("artist"))
+    # An album has one decade. Without any album there is still a row for the whole.
+    whole = named.filter("level = 'decade'").agg(F.sum("n_albums").alias("n_albums"), *sums).select(
+        F.lit("all").alias("level"), F.lit(None).cast("int").alias("decade"),
+        *[F.lit(None).cast("string").alias(c) for c in ("ext", "artist")], "n_albums", "n_tracks", "size", "seconds")
+    columns = whole.columns
+    numbers = {"n_albums": "long", "n_tracks": "long", "size": "decimal(18,2)", "seconds": "long"}
+    return named.select(columns).unionByName(whole).select(*columns[:4], *[
+        F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c) for c, kind in numbers.items()])
+
+
+def player_albums(tracks: DataFrame, albums: DataFrame) -> DataFrame:
+    """Albums as a player shows them that goes by tags alone.
+
+    It lists a track under its album artist, or its artist where that is NULL, and its album tag.
+    ``n_folders`` counts the folders that such an album is spread over (the discs of a box set share
+    one), and ``n_elsewhere`` the tracks of these folders that the player lists under other albums.
+    """
+    folders = albums.select(F.col("path").alias("album_path"), "folder_path")
+    shown = tracks.join(folders, "album_path").groupBy(
+        F.coalesce("tagalbumartist", "tagartist").alias("player_artist"), F.col("tagalbum").alias("player_album"),
+        F.col("folder_path").alias("folder")).agg(F.count("*").alias("n"))
+    in_folder = shown.groupBy("folder").agg(F.sum("n").alias("in_folder"))
+    return shown.join(in_folder, "folder").groupBy("player_artist", "player_album").agg(
+        F.sum("n").alias("n_tracks"), F.count("*").alias("n_folders"),
+        (F.sum("in_folder") - F.sum("n")).alias("n_elsewhere"))
