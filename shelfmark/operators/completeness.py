@@ -16,9 +16,9 @@ def incomplete_albums(tracks: DataFrame, albums: DataFrame) -> DataFrame:
     A track number may name the album's total, as in '3/12'. Numbers are compared over
     all discs of an album. At most 999 numbers are collected for an album.
     """
-    number = F.regexp_extract("tracknum", TRACK_NUMBER, 1).cast("int")
+    number = F.regexp_extract("tracknum", TRACK_NUMBER, 1).try_cast("int")
     total = F.regexp_extract("tracknum", TRACK_NUMBER, 2)
-    numbered = tracks.select("album_path", number.alias("number"), F.when(total != "", total.cast("int")).alias("total"))
+    numbered = tracks.select("album_path", number.alias("number"), total.try_cast("int").alias("total"))
     found = numbered.filter("number > 0").groupBy("album_path").agg(
         F.max(F.greatest("number", "total")).cast("long").alias("expected"),
         F.collect_set("number").alias("found"), F.count("*").alias("n_numbered"))

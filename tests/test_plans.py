@@ -128,6 +128,16 @@ def test_file_operations_move_descendants_and_reject_clashes(spark):
         ("dst clash", three), ("dst clash", two), ("dst exists", f"{two}/1.mp3"), ("src missing", one)]
 
 
+def test_the_first_of_two_created_files_lands(spark):
+    album = f"{ROOT}/X/One (1999) [MP3]"
+    ops = spark.createDataFrame([("create", None, f"{album}/folder.webp", "fetch_cover", b"abc"),
+                                 ("create", f"{album}/1.mp3", f"{album}/folder.webp", "extract_picture", b"abcde")],
+                                "op string, src string, dst string, rule string, data binary")
+    listing, rejected = apply.apply_file_ops(_entries(spark, [f"{ROOT}/X", album, f"{album}/1.mp3"]), ops)
+    assert [r.size_bytes for r in listing.filter("status = 'created'").collect()] == [5]
+    assert [(r.rule, r.reason) for r in rejected.collect()] == [("fetch_cover", "dst exists")]
+
+
 def test_changes_count_for_every_album_above_them(spark):
     album = f"{ROOT}/X/Box (1999) [MP3]"
     entries = _entries(spark, [ROOT + "/X", album, f"{album}/CD1/1.mp3", f"{album}/CD2/1.mp3"])
