@@ -274,14 +274,19 @@ def repair_year_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     confirms and rename folders whose tag year it confirms; record the
     rest as failures. Returns one row per album: its action and outcome."""
     lib = Library.load(spark, tables_dir).materialize(("album_keys", "tracks", "verdicts"))
-    retag = years.plan_year_retag(lib.verdicts, lib.tracks)
-    rename = years.plan_year_rename(lib.verdicts, lib.album_keys)
-    listing, rejected = apply.apply_file_ops(lib.entries, rename.withColumn(
-        "data", F.lit(None).cast("binary")))
+    retag, rename, outcomes = _year_repairs(lib)
     out = _out(spark, "repair_year_mismatch")
     version = _version(spark, tables_dir)
     store.write_version(retag, out, "tag_edits", version)
     store.write_version(rename, out, "file_ops", version)
+    return outcomes
+
+
+def _year_repairs(lib: Library) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tag edits and folder renames that the verdicts lead to, and each album's outcome."""
+    retag = years.plan_year_retag(lib.verdicts, lib.tracks)
+    rename = years.plan_year_rename(lib.verdicts, lib.album_keys)
+    _, rejected = apply.apply_file_ops(lib.entries, rename.withColumn("data", F.lit(None).cast("binary")))
     edits = retag.groupBy(F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1).alias("album_path")
                           ).agg(F.count("*").alias("n_edits"))
     editable = lib.tracks.filter(F.col("ext").isin(*years.EDITABLE_FORMATS)).select(
@@ -297,8 +302,9 @@ def repair_year_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
                .when(F.col("result") == "Tag",
                      F.when(F.col("rejected"), "failed").otherwise("renamed"))
                .otherwise("failed"))
-    return v.select("album_path", "artist", "album", "year", "lookup_year", "result",
-                    F.coalesce("n_edits", F.lit(0)).alias("n_edits"), outcome.alias("outcome"))
+    return retag, rename, v.select(
+        "album_path", "artist", "album", "year", "lookup_year", "result",
+        F.coalesce("n_edits", F.lit(0)).alias("n_edits"), outcome.alias("outcome"))
 
 
 # ---- review reports and summaries --------------------------------------------
@@ -346,10 +352,7 @@ def fix_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         images.fetch_missing_covers(lib.albums, lib.responses, lib.cover_images).select(
             F.lit("fetch_cover").alias("rule"),
             F.when(F.col("outcome") == "planned", "fixed").otherwise("failed").alias("outcome")),
-        lib.verdicts.select(
-            F.lit("year_lookup").alias("rule"),
-            F.when(F.col("result") == "Folder", "fixed").when(F.col("result") == "Tag", "renamed")
-            .otherwise("failed").alias("outcome")),
+        _year_repairs(lib)[2].select(F.lit("year_lookup").alias("rule"), "outcome"),
     ]
     counts = reduce(DataFrame.unionByName, rows).groupBy("rule", "outcome").agg(
         F.count("*").alias("n"))

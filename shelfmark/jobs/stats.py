@@ -19,11 +19,13 @@ def mp4_tag_key_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_mp4_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per album, the union of raw MP4 keys among tracks without comments,
-    written as a key report."""
+    """Per album, the union of raw MP4 keys among tracks without comments. Written together
+    with the key report: how many files carry each key."""
     lib = Library.load(spark, tables_dir)
+    save(stats.mp4_tag_key_frequency(lib.tracks, lib.reads), tables_dir, "profile_mp4_tags", "key_occurrences",
+         ("entries", "raw_tags"))
     profile = stats.profile_mp4_tags(lib.tracks, lib.reads)
-    return save(profile, tables_dir, "profile_mp4_tags", "key_report", ("entries", "raw_tags"))
+    return save(profile, tables_dir, "profile_mp4_tags", "album_keys", ("entries", "raw_tags"))
 
 
 def year_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,3 +64,9 @@ def stream_route_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, lib, table_path(tables_dir, "decisions"),
         _state(spark, "stream_route_decisions", tables_dir,
                "decisions", ("entries", "raw_tags", "exceptions")))
+
+
+def stream_failing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that stay unreadable for a week, kept by a stream over the log."""
+    return jobs.stream_failing_files(
+        spark, table_path(tables_dir, "raw_tags"), _state(spark, "stream_failing_files", tables_dir, "raw_tags"))

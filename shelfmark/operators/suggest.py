@@ -3,9 +3,9 @@
 A naive Bayes model over categorical album features, trained entirely with
 DataFrame aggregations: counts per (audit, feature, value, label) and per
 (audit, label), then log-likelihood sums per finding and label. On a fixed
-held-out fifth of the labelled findings (chosen by a hash of the path) the
-model is compared with always suggesting the audit's most common label,
-and the better of the two is used for that audit.
+fifth of the labelled findings (chosen by a hash of the path) a trial model is
+compared with always suggesting the audit's most common label, and the better
+of the two is used for that audit. Another fifth stays out of all of this.
 """
 
 from __future__ import annotations
@@ -66,8 +66,22 @@ def first_applied_actions(routed: DataFrame) -> DataFrame:
         F.min_by("action", order).alias("label"))
 
 
-def _held_out(col) -> F.Column:
-    return (F.abs(F.xxhash64(col)) % 5) == 0
+def _part(album_path) -> F.Column:
+    """A fifth of the albums. Fifth 0 is never learned from, so that suggestions can be tried on it;
+    fifth 1 decides between the model and the most common action."""
+    return F.abs(F.xxhash64(album_path)) % 5
+
+
+def _fit(features: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Counts of each feature by label, counts of the labels, and each audit's most common label."""
+    counts = features.join(rows, ["audit", "album_path"]).groupBy("audit", "feature", "value", "label").agg(
+        F.count("*").alias("n"))
+    priors = rows.groupBy("audit", "label").agg(F.count("*").alias("n_label"))
+    priors = priors.withColumn("n_audit", F.sum("n_label").over(Window.partitionBy("audit")))
+    majority = priors.groupBy("audit").agg(
+        F.max_by("label", F.struct("n_label", "label")).alias("majority"),
+        F.max("n_label").alias("n_major"), F.first("n_audit").alias("n_audit"))
+    return counts, priors, majority
 
 
 def _score(model_counts, priors, features, vocab):
@@ -99,22 +113,14 @@ def suggest_review_actions(routed: DataFrame, tracks: DataFrame) -> DataFrame:
     feats = album_features(tracks)
     labels = first_applied_actions(routed)
     finding_feats = routed.select("audit", "album_path").distinct().join(feats, "album_path")
-    train_rows = labels.filter(~_held_out(F.col("album_path")))
-    test_rows = labels.filter(_held_out(F.col("album_path")))
-
-    train = finding_feats.join(train_rows, ["audit", "album_path"])
-    counts = train.groupBy("audit", "feature", "value", "label").agg(F.count("*").alias("n"))
-    priors = train_rows.groupBy("audit", "label").agg(F.count("*").alias("n_label"))
-    priors = priors.withColumn("n_audit", F.sum("n_label").over(Window.partitionBy("audit")))
     vocab = finding_feats.groupBy("audit", "feature").agg(
         F.count_distinct("value").alias("n_values"))
-    majority = priors.groupBy("audit").agg(
-        F.max_by("label", F.struct("n_label", "label")).alias("majority"),
-        F.max("n_label").alias("n_major"), F.first("n_audit").alias("n_audit"))
 
+    judged = labels.filter(_part("album_path") == 1)
+    counts, priors, majority = _fit(finding_feats, labels.filter(_part("album_path") > 1))
     test_pred = _best(_score(counts, priors, finding_feats.join(
-        test_rows.select("audit", "album_path"), ["audit", "album_path"], "left_semi"), vocab))
-    evaluated = test_rows.join(test_pred, ["audit", "album_path"], "left").join(
+        judged.select("audit", "album_path"), ["audit", "album_path"], "left_semi"), vocab))
+    evaluated = judged.join(test_pred, ["audit", "album_path"], "left").join(
         majority.select("audit", "majority"), "audit", "left")
     quality = evaluated.groupBy("audit").agg(
         F.avg((F.col("suggested_action") == F.col("label")).cast("double")).alias("acc_model"),
@@ -123,6 +129,7 @@ def suggest_review_actions(routed: DataFrame, tracks: DataFrame) -> DataFrame:
         "audit", (F.coalesce(F.col("acc_model"), F.lit(0.0))
                   >= F.coalesce(F.col("acc_major"), F.lit(1.0)) + 1e-9).alias("use_model"))
 
+    counts, priors, majority = _fit(finding_feats, labels.filter(_part("album_path") > 0))
     pending = routed.filter(F.col("status") == "pending").select("audit", "album_path")
     model_pred = _best(_score(counts, priors, finding_feats.join(
         pending, ["audit", "album_path"], "left_semi"), vocab))

@@ -19,13 +19,13 @@ DEFAULT_ROOT = "/mnt/library/music"
 _FILE_ATTRIBUTE_HIDDEN = 0x2
 
 
-def _row(path: str, parent: str, name: str, depth: int) -> dict:
+def _row(path: str, parent: str, name: str, depth: int) -> dict | None:
+    """Listing row of a file or folder; None when it vanished since its folder was listed.
+    Any other error fails the task: a folder taken for a file would lose all below it."""
     try:
         st = os.lstat(path)
-    except OSError:
-        return {"path": path, "parent": parent, "name": name, "depth": depth,
-                "is_dir": False, "size_bytes": None, "modified": None,
-                "is_hidden": name.startswith(".")}
+    except FileNotFoundError:
+        return None
     is_dir = statmod.S_ISDIR(st.st_mode)
     attrs = getattr(st, "st_file_attributes", 0)
     hidden = name.startswith(".") or bool(attrs & _FILE_ATTRIBUTE_HIDDEN)
@@ -44,7 +44,7 @@ def _list_children(batches):
             # leaving it out would lose everything below it.
             for name in sorted(os.listdir(folder)):
                 out.append(_row(f"{folder}/{name}", folder, name, int(depth) + 1))
-        yield pd.DataFrame(out, columns=[f.name for f in schemas.ENTRIES.fields])
+        yield pd.DataFrame([row for row in out if row], columns=[f.name for f in schemas.ENTRIES.fields])
 
 
 def scan_library(spark: SparkSession, root: str, max_depth: int = 4,

@@ -8,6 +8,7 @@ with ``error`` set, so one bad file never fails the job.
 
 from __future__ import annotations
 
+import base64
 import importlib.util
 import os
 import zlib
@@ -33,6 +34,33 @@ def stat_only_reader(path: str) -> dict:
     raise RuntimeError("no tag reader installed")
 
 
+MP4_IMAGE_TYPES = {13: "image/jpeg", 14: "image/png"}
+
+
+def embedded_pictures(key: str, value) -> list[dict]:
+    """Pictures under one raw key: ID3 frames (APIC), MP4 covers (covr) or Vorbis picture blocks."""
+    if key.startswith("APIC"):
+        return [{"key": key, "mime": value.mime, "data": bytes(value.data)}]
+    if key == "covr":
+        return [{"key": key, "mime": MP4_IMAGE_TYPES.get(getattr(cover, "imageformat", None)), "data": bytes(cover)}
+                for cover in value]
+    if key.upper() == "METADATA_BLOCK_PICTURE":
+        return [{"key": key, **_picture_block(base64.b64decode(block))} for block in value]
+    return []
+
+
+def _picture_block(block: bytes) -> dict:
+    """A picture block: its type, then media type, description and data, each after its length
+    (32-bit, big-endian), with four numbers about the image before the data."""
+    def part(at: int) -> tuple[bytes, int]:
+        size = int.from_bytes(block[at:at + 4], "big")
+        return block[at + 4:at + 4 + size], at + 4 + size
+
+    mime, at = part(4)
+    _, at = part(at)
+    return {"mime": mime.decode("ascii"), "data": part(at + 16)[0]}
+
+
 def mutagen_reader(path: str) -> dict:
     """Read tags with mutagen when it is installed."""
     import mutagen  # optional dependency
@@ -45,12 +73,7 @@ def mutagen_reader(path: str) -> dict:
     tags = {}
     if easy is not None and easy.tags:
         tags = {str(k): [str(v) for v in vs] for k, vs in easy.tags.items()}
-    pictures = []
-    if audio.tags:
-        for key in frames:
-            if key.startswith("APIC"):
-                pic = audio.tags[key]
-                pictures.append({"key": key, "mime": pic.mime, "data": bytes(pic.data)})
+    pictures = [picture for key in frames for picture in embedded_pictures(key, audio.tags[key])]
     length = getattr(getattr(audio, "info", None), "length", None)
     return {"tags": tags, "frames": frames, "pictures": pictures,
             "duration_s": int(length) if length is not None else None}

@@ -9,7 +9,7 @@ resumes where the last run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark import schemas
@@ -171,3 +171,59 @@ def stream_route_decisions(spark: SparkSession, lib: Library, decisions_path: st
         found.join(routed.select("audit", "album_path"), ["audit", "album_path"], "left_anti"),
         spark.createDataFrame([], schemas.DECISIONS))
     return routed.unionByName(pending)
+
+
+FAILURE = "path string, failing_since timestamp_ntz, n_failures bigint, error string, cleared_at timestamp_ntz"
+REPORTED_AFTER = "168 hours"
+
+
+def failure_series(reads: DataFrame) -> DataFrame:
+    """Unbroken series of failed reads of each file, with the working read that ended them.
+
+    Reads are ordered by time and read_id. The working reads before a failure number its
+    series; the one that clears it belongs to the same number.
+    """
+    order = F.struct("read_at", "read_id")
+    worked = F.col("error").isNull()
+    in_order = Window.partitionBy("path").orderBy("read_at", "read_id").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = reads.dropDuplicates(["path", "read_id"]).withColumn(
+        "series", F.coalesce(F.sum(worked.cast("int")).over(in_order), F.lit(0)))
+    return numbered.groupBy("path", "series").agg(
+        F.min(F.when(~worked, F.col("read_at"))).alias("failing_since"), F.count("error").alias("n_failures"),
+        F.max_by("error", F.when(~worked, order)).alias("error"), F.max(F.when(worked, F.col("read_at"))).alias("cleared_at"),
+    ).filter("n_failures > 0").drop("series")
+
+
+def stream_failing_files(spark: SparkSession, raw_tags_path: str, state_dir: str,
+                         max_files: int | None = None) -> DataFrame:
+    """Files that stayed unreadable for a week or longer, one row per such failure.
+
+    A micro-batch works out anew the failures of the files it touched, over all of their reads, so a
+    late read may add, change, split or withdraw one. The clock is the latest read of any file: each
+    batch also looks for open failures whose week is over by now, and writes every failure to the
+    table ``reports`` once, whether or not its file was read again.
+    """
+    src = _source(spark, raw_tags_path, schemas.RAW_TAGS, max_files).select("path", "read_id", "read_at", "error")
+    log = BatchLog(spark, f"{state_dir}/tables")
+    reads_schema = src.schema
+    failure_schema = spark.createDataFrame([], FAILURE).schema
+    clock_schema = spark.createDataFrame([], "newest timestamp_ntz").schema
+
+    def due() -> DataFrame:
+        failures = latest_by_key(log.read("failures", failure_schema), ["path"]).drop(BATCH).filter("n_failures > 0")
+        now = log.read("clock", clock_schema).agg(F.max("newest").alias("now"))  # one row
+        return failures.crossJoin(now).filter(
+            F.coalesce("cleared_at", "now") >= F.col("failing_since") + F.expr(f"INTERVAL {REPORTED_AFTER}")).drop("now")
+
+    def handle(df: DataFrame, bid: int) -> None:
+        log.write(df, bid, "reads")
+        log.write(df.agg(F.max("read_at").alias("newest")), bid, "clock")
+        touched = df.select("path").distinct()
+        series = failure_series(log.read("reads", reads_schema).join(touched, "path", "left_semi"))
+        # Files without failures have a row too: it withdraws what was known of them.
+        log.write(touched.join(series, "path", "left").fillna(0, ["n_failures"]), bid, "failures")
+        told = log.read("reports", failure_schema).select("path", "failing_since")
+        log.write(due().join(told, ["path", "failing_since"], "left_anti"), bid, "reports")
+
+    run_available(src, f"{state_dir}/checkpoint", handle)
+    return due()

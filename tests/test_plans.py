@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import schemas
+from shelfmark.jobs import rescans
+from shelfmark.library import Library
 from shelfmark.operators import apply, freshness
 from shelfmark.plans import discs, names
-from shelfmark.sources import tags
+from shelfmark.sources import listing, tags
 
 ROOT = "/lib/music"
 DAY = dt.datetime(2024, 1, 1)
@@ -157,3 +161,46 @@ def test_rows_with_large_pictures_are_handed_over_early(monkeypatch):
     frames = list(tags._read_batches(reader)([pd.DataFrame({"path": ["1", "2", "bad", "3"]})]))
     assert [f["path"].tolist() for f in frames] == [["1", "2"], ["bad", "3"]]
     assert frames[1]["error"].tolist() == ["ValueError: no audio", None]
+
+
+def test_pictures_of_every_format():
+    class Cover(bytes):
+        imageformat = 14
+
+    def sized(data):
+        return len(data).to_bytes(4, "big") + data
+
+    block = (3).to_bytes(4, "big") + sized(b"image/jpeg") + sized("Hülle".encode()) + bytes(16) + sized(b"abc")
+    frame = SimpleNamespace(mime="image/png", data=b"xyz")
+    assert tags.embedded_pictures("APIC:cover", frame) == [{"key": "APIC:cover", "mime": "image/png", "data": b"xyz"}]
+    assert tags.embedded_pictures("covr", [Cover(b"one"), Cover(b"two")]) == [
+        {"key": "covr", "mime": "image/png", "data": b"one"}, {"key": "covr", "mime": "image/png", "data": b"two"}]
+    assert tags.embedded_pictures("metadata_block_picture", [base64.b64encode(block).decode()]) == [
+        {"key": "metadata_block_picture", "mime": "image/jpeg", "data": b"abc"}]
+    assert tags.embedded_pictures("TIT2", "a title") == []
+
+
+def test_a_failed_stat_is_not_taken_for_a_file(monkeypatch, tmp_path):
+    (tmp_path / "a.mp3").write_bytes(b"abc")
+    assert listing._row(str(tmp_path / "a.mp3"), str(tmp_path), "a.mp3", 3)["size_bytes"] == 3
+    assert listing._row(str(tmp_path / "gone"), str(tmp_path), "gone", 3) is None
+
+    def broken(path):
+        raise PermissionError(path)
+
+    monkeypatch.setattr(listing.os, "lstat", broken)
+    with pytest.raises(PermissionError):
+        listing._row(str(tmp_path / "a.mp3"), str(tmp_path), "a.mp3", 3)
+
+
+def test_only_the_stripped_picture_goes(spark):
+    album = f"{ROOT}/X/One (1999) [MP3]"
+    pictures = [("APIC:", "image/png", b"p"), ("APIC:cover", "image/png", b"q")]
+    inputs = {"entries": _entries(spark, [f"{ROOT}/X", album, f"{album}/1.mp3"]),
+              "raw_tags": spark.createDataFrame([(f"{album}/1.mp3", 1, DAY, {}, ["APIC:", "APIC:cover"], pictures, 9, None)], schemas.RAW_TAGS),
+              **{n: spark.createDataFrame([], s) for n, s in schemas.INPUTS.items() if n not in ("entries", "raw_tags")}}
+    edits = spark.createDataFrame([(f"{album}/1.mp3", "APIC:", "delete", None, None, "strip_picture", 0)],
+                                  "path string, tag string, op string, old_value string, new_value string, rule string, plan_order int")
+    ops = spark.createDataFrame([], "op string, src string, dst string, rule string, data binary")
+    after = rescans.repaired_library(Library(spark, inputs), edits, ops)
+    assert [[p.key for p in r.pictures] for r in after.raw_tags.collect()] == [["APIC:cover"]]
