@@ -8,8 +8,8 @@ again by best fit, until one group is left or merging no longer helps.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
-from functools import cache
 from unicodedata import normalize
 
 import numpy as np
@@ -24,7 +24,7 @@ from shelfmark.sources.store import cut_lineage
 CAPACITY = 2048
 NEARLY_FULL = 0.998       # share of the capacity at which a sequence is let go
 ROWS_PER_GROUP = 200_000  # pieces that one task repacks in the merging rounds
-KEPT_WORDS = 1_000_000    # words whose ids a worker remembers
+KEPT_WORDS = 1_000_000    # words whose ids a task remembers
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("piece", T.IntegerType()),
@@ -47,6 +47,7 @@ class WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__({"": b""})
         self.tokenizer = tokenizer
+        self.tokenize = tokenizer.model.tokenize
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
@@ -55,17 +56,19 @@ class WordIds(dict):
     def of_letters(self, word: str) -> bytes:
         """Ids of a word of small Latin letters. Only the merges of the vocabulary are left to do."""
         spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.BYTES)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(spelled)], dtype="<u4").tobytes()
+        ids = [token.id for token in self.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        small = word.lower() if max(word) < self.LATIN else word
+        latin = word.isascii() or max(word) < self.LATIN
+        small = word.lower() if latin else word
         stem = small.rstrip(self.MARKS)
         if small != word:
             ids = self[small]
         elif stem != word and stem and normalize("NFC", stem[-1].lower())[-1].isalnum():
             # Letters and marks never share a token. Some letters, as a dotted capital I, end with a mark themselves.
             ids = self[stem] + self[word[len(stem):]]
-        elif word.isalpha() and max(word) < self.LATIN:
+        elif latin and word.isalpha():
             ids = self.of_letters(word)
         else:
             ids = self.encode(word)
@@ -81,14 +84,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@cache
-def word_ids(tokenizer_file: str) -> WordIds:
-    """The words that this worker process knows: its later tasks find those of earlier ones."""
-    from tokenizers import Tokenizer
-
-    return WordIds(Tokenizer.from_file(tokenizer_file))
-
-
 def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
              end_id: int = 0) -> DataFrame:
     """Token ids of every whole text followed by ``end_id``, cut into pieces of
@@ -97,7 +92,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_ids(tokenizer_file)
+        from tokenizers import Tokenizer
+
+        words = WordIds(Tokenizer.from_file(tokenizer_file))
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
