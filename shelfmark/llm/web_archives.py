@@ -1,9 +1,10 @@
 """WARC archives of web pages, and the index of captures over them.
 
 Records are gzip members in files that Spark's text writer puts on any file
-system. Reading an archive back gives a run of index entries, sorted by URL
-key and time. Ranges of keys then merge their share of all runs with a loser
-tree, so that together they hold every URL's captures in global order.
+system. Every archive is read back once and leaves a run of index entries, sorted
+by URL key and time, in a written table. Ranges of keys then merge their share of
+all runs with a loser tree, so that together they hold every URL's captures in
+global order.
 """
 
 from __future__ import annotations
@@ -11,18 +12,23 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.session import shared_dir
-from shelfmark.sources.store import new_version_id
+from shelfmark.sources.store import cut_lineage, new_version_id
 
 SMALLEST_SHARED = 100     # payloads below this many bytes are always stored
-RECORDS_PER_FILE = 2_000
+ARCHIVE_BYTES = 32 << 20  # a file ends with the record that reaches this size
+RANGE_ENTRIES = 500_000   # index entries that one task merges, about
+FIRST_DATE = "1970-01-01T00:00:00Z"
+SLICE = 1 << 14
 _END = b"\r\n"
 
 
@@ -54,14 +60,20 @@ def _record(page_id: int | None, url: str | None, date: str, payload: bytes, dig
     return "\r\n".join(head).encode() + 2 * _END + block + 2 * _END
 
 
-def write_archives(pages: DataFrame, path: str, date: str) -> None:
+def write_archives(pages: DataFrame, path: str, captured: Column | None = None) -> None:
     """Writes a record for every row of ``pages`` (page_id, url, html).
 
+    ``captured`` is the time of a row's capture, a timestamp; rows without one
+    are dated 1970.
+
     Of equal payloads of ``SMALLEST_SHARED`` bytes or more, the page with the
     smallest page_id is stored and the others are revisits. Rows that repeat
     that page are stored again. A NULL html is an empty payload.
     """
+    date = F.date_format(F.lit(None).cast("timestamp") if captured is None else captured,
+                         "yyyy-MM-dd'T'HH:mm:ss'Z'")
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"),
+                         F.coalesce(date, F.lit(FIRST_DATE)).alias("date"),
                          F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
     shared = pages.filter(F.octet_length("html") >= SMALLEST_SHARED).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first")
@@ -69,17 +81,21 @@ def write_archives(pages: DataFrame, path: str, date: str) -> None:
         "refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first")))
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        written = 0
         for batch in batches:
             ids, refers = batch["page_id"].astype("Int64"), batch["refers_to"].astype("Int64")
             # The writer's line separator, a zero byte, ends each member.
-            yield pd.DataFrame({"record": [
-                member(_record(None if i is pd.NA else i, url, date, html.encode(), digest,
-                               None if r is pd.NA else r))[:-1]
-                for i, url, html, digest, r in zip(ids, batch["url"], batch["html"], batch["digest"], refers)]})
+            found = [member(_record(None if i is pd.NA else i, url, date, html.encode(), digest,
+                                    None if r is pd.NA else r))[:-1]
+                     for i, url, date, html, digest, r in zip(
+                         ids, batch["url"], batch["date"], batch["html"], batch["digest"], refers)]
+            before = written + np.cumsum([0, *map(len, found)])
+            written = before[-1]
+            yield pd.DataFrame({"record": found, "archive": before[:-1] // ARCHIVE_BYTES})
 
-    linked.select("page_id", "url", "html", "digest", "refers_to").mapInPandas(
-        records, "record binary").select(F.col("record").cast("string")).write.option(
-        "lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    linked.select("page_id", "url", "date", "html", "digest", "refers_to").mapInPandas(
+        records, "record binary, archive long").select(
+        F.col("record").cast("string"), "archive").write.partitionBy("archive").option("lineSep", "\0").text(path)
 
 
 def url_key(url: str | None) -> str:
@@ -93,24 +109,37 @@ def _fields(head: bytes) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
 
 
+def _unpack(content: memoryview, at: int) -> tuple[bytes, int]:
+    """The gzip member at ``at``, and where the next one begins. What follows a
+    member is copied by the unpacker, so it gets the archive in small slices."""
+    unpacker, parts = zlib.decompressobj(31), []
+    while not unpacker.eof:
+        if at == len(content):
+            raise ValueError("the archive ends within a record")
+        piece = content[at:at + SLICE]
+        parts.append(unpacker.decompress(piece))
+        at += len(piece)
+    return b"".join(parts), at - len(unpacker.unused_data)
+
+
 def read_records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], int, bytes]]:
     """Offset, length, WARC fields, payload size and payload of every record."""
-    at = 0
-    while at < len(content):
-        start, data, wanted = at, b"", None
+    at, view = 0, memoryview(content)
+    while at < len(view):
+        start, data, wanted = at, bytearray(), None
         while wanted is None or len(data) < wanted:
-            unpacker = zlib.decompressobj(31)
-            data += unpacker.decompress(memoryview(content)[at:])
-            at = len(content) - len(unpacker.unused_data)
+            more, at = _unpack(view, at)
+            data += more
             if wanted is None and (end := data.find(2 * _END)) >= 0:
                 fields = _fields(data[:end])
                 wanted = end + 4 + int(fields["Content-Length"]) + 4
-        http, _, payload = data[end + 4:-4].partition(2 * _END)
+        http, _, payload = bytes(data[end + 4:-4]).partition(2 * _END)
         yield start, at - start, fields, int(_fields(http)["Content-Length"]), payload
 
 
 INDEX = ("url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, "
          "record_type string, refers_to long, file string, offset long, length long")
+RUNS = INDEX + ", place long"   # an entry's place in its run
 ORDER = ["url_key", "captured_at", "page_id", "offset"]
 
 
@@ -120,7 +149,7 @@ def _page(urn: str | None) -> int | None:
 
 
 def index_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One sorted run of index entries for every archive file."""
+    """One sorted run of index entries for every archive file, as a written table."""
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
@@ -136,29 +165,27 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
                 run = pd.DataFrame(rows, columns=[f.split()[0] for f in INDEX.split(", ")])
                 for column in ("page_id", "refers_to"):
                     run[column] = run[column].astype("Int64")
-                yield run.sort_values(ORDER, na_position="first")
+                yield run.sort_values(ORDER, na_position="first").assign(place=np.arange(len(run)))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("path", "content").mapInPandas(entries, INDEX)
+    return cut_lineage(files.select("path", "content").mapInPandas(entries, RUNS), "capture-runs")
 
 
-def merge_runs(runs: list[list[Any]]) -> Iterator[tuple[int, int]]:
-    """Merges sorted runs of keys with a loser tree: yields (run, position).
+def merge_runs(runs: list[Iterator[Any]]) -> Iterator[int]:
+    """Merges sorted runs of keys with a loser tree: yields the run that each next
+    key comes from. Only one key of every run is held.
 
     Inner nodes keep the loser of their match, so that replacing the winner
     replays one path from leaf to root.
     """
     k = len(runs)
-    at = [0] * k
+    heads = [next(run, None) for run in runs]
+    losers = [0] * k
 
     def before(a: int, b: int) -> bool:
-        if a < 0 or b < 0:                       # an empty place always loses
-            return b < 0 <= a
-        if at[a] == len(runs[a]) or at[b] == len(runs[b]):
-            return at[a] < len(runs[a])
-        return (runs[a][at[a]], a) < (runs[b][at[b]], b)
-
-    losers = [-1] * max(k, 1)
+        if heads[a] is None or heads[b] is None:     # a run that has ended always loses
+            return heads[a] is not None
+        return (heads[a], a) < (heads[b], b)
 
     def play(node: int) -> int:
         if node >= k:
@@ -167,10 +194,10 @@ def merge_runs(runs: list[list[Any]]) -> Iterator[tuple[int, int]]:
         winner, losers[node] = (left, right) if before(left, right) else (right, left)
         return winner
 
-    winner = play(1) if k > 1 else 0
-    while k and at[winner] < len(runs[winner]):
-        yield winner, at[winner]
-        at[winner] += 1
+    winner = play(1) if k else 0
+    while k and heads[winner] is not None:
+        yield winner
+        heads[winner] = next(runs[winner], None)
         node = (winner + k) // 2
         while node:
             if before(losers[node], winner):
@@ -178,29 +205,46 @@ def merge_runs(runs: list[list[Any]]) -> Iterator[tuple[int, int]]:
             node //= 2
 
 
-def capture_histories(index: DataFrame) -> DataFrame:
-    """All captures in order of URL key and time. Each range of keys is merged by
-    one task; a URL with very many captures is split by time and page."""
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        for column in ("page_id", "refers_to"):
-            rows[column] = rows[column].astype("Int64")
-        runs = [run.sort_values(ORDER, na_position="first") for _, run in rows.groupby("file", sort=True)]
-        keys = [list(zip(run["url_key"], run["captured_at"], run["page_id"].fillna(-1 << 63), run["offset"]))
-                for run in runs]
-        places = [run.index.to_numpy() for run in runs]
-        yield rows.loc[np.fromiter((places[r][i] for r, i in merge_runs(keys)), np.int64, len(rows))]
+def _keys(entries: pa.Table) -> Iterator[tuple[str, str, int, int]]:
+    """Sort keys of a run, decoded a few at a time; no page_id comes first."""
+    for batch in entries.select(ORDER).to_batches(max_chunksize=256):
+        url, time, page, offset = (c.to_pylist() for c in batch.columns)
+        yield from zip(url, time, (-1 << 63 if p is None else p for p in page), offset)
 
-    return index.repartitionByRange(*[F.col(c) for c in ORDER]).mapInPandas(merge, INDEX)
 
+def capture_histories(runs: DataFrame) -> DataFrame:
+    """All captures in order of URL key and time, merged from sorted ``runs``.
 
-def archive_pages(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    Each range of keys is merged by one task, and there are as many ranges as keep
+    a task's share small; a URL with very many captures is split by time and page.
+    """
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [b for b in batches if len(b)]
+        if not found:
+            return
+        entries = pa.Table.from_batches(found).combine_chunks()
+        run = entries.column("file").combine_chunks().dictionary_encode().indices.to_numpy()
+        # A shuffle delivers a run in pieces; their places join them up again.
+        entries = entries.take(np.lexsort((entries.column("place").to_numpy(), run)))
+        begins = np.r_[0, np.cumsum(np.bincount(run))]
+        order = merge_runs([_keys(entries.slice(a, b - a)) for a, b in zip(begins[:-1], begins[1:])])
+        entries, at = entries.drop_columns(["place"]), begins[:-1].tolist()
+        while came := list(islice(order, 10_000)):
+            rows = np.empty(len(came), np.int64)
+            for i, r in enumerate(came):
+                rows[i] = at[r]
+                at[r] += 1
+            yield from entries.take(rows).combine_chunks().to_batches()
+
+    ranges = -(-runs.count() // RANGE_ENTRIES)
+    usual = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartitionByRange(*[ranges] * (ranges > usual), *[F.col(c) for c in ORDER]).mapInArrow(merge, INDEX)
+
+
+def archive_pages(pages: DataFrame, captured: Column | None = None) -> DataFrame:
     """Writes archives of ``pages`` under the shared folder, reads them back and
     returns their capture histories (see ``INDEX``), a row per page row."""
     spark = pages.sparkSession
     path = f"{shared_dir(spark)}/web-archives/{new_version_id()}"
-    write_archives(pages, path, date)
+    write_archives(pages, path, captured)
     return capture_histories(index_archives(spark, path))

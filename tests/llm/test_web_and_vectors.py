@@ -7,6 +7,8 @@ import heapq
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.llm import embedding_duplicates, url_filter, web_archives
 
@@ -57,10 +59,31 @@ def test_loser_tree_merges_runs():
     rng = random.Random(3)
     for k in (0, 1, 2, 3, 7):
         runs = [sorted(rng.choices(range(20), k=rng.randint(0, 9))) for _ in range(k)]
-        merged = [runs[r][i] for r, i in web_archives.merge_runs(runs)]
+        rest = [iter(run) for run in runs]
+        merged = [next(rest[r]) for r in web_archives.merge_runs([iter(run) for run in runs])]
         assert merged == list(heapq.merge(*runs))
 
 
+def test_captures_of_a_url_are_ordered_by_time_across_archives(spark, monkeypatch):
+    monkeypatch.setattr(web_archives, "ARCHIVE_BYTES", 2_000)
+    rng = random.Random(5)
+    pages = [(i, f"http://{rng.choice('abc')}.com/", rng.randbytes(200).hex(), rng.randrange(50) * 86_400)
+             for i in range(300)] + [(300, "http://a.com/", "x", None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, seconds long").repartition(3)
+    found = web_archives.archive_pages(table, F.timestamp_seconds("seconds")).collect()
+    assert [r["page_id"] for r in found] == [
+        p[0] for p in sorted(pages, key=lambda p: (p[1], p[3] or 0, p[0]))]
+    assert len({r["file"] for r in found}) > 20
+    assert web_archives.archive_pages(table.limit(0)).isEmpty()
+
+
+def test_an_archive_cut_short_is_an_error():
+    record = web_archives.member(web_archives._record(1, "http://a.com/", web_archives.FIRST_DATE, b"abc", "0", None))
+    assert [r[4] for r in web_archives.read_records(record * 3)] == [b"abc"] * 3
+    with pytest.raises(ValueError):
+        list(web_archives.read_records(record * 2 + record[:-9]))
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 8))
