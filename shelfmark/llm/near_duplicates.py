@@ -14,7 +14,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.key_filter import KeyFilter
@@ -26,6 +26,7 @@ from shelfmark.sources.store import cut_lineage
 BANDS = 22
 ROWS = 5            # coordinates per band
 PARITY_BITS = 512
+PAIRED_BUCKET = 200  # up to this many members are compared pair by pair
 
 
 def circulant_signature(shingles: np.ndarray, begins: np.ndarray, n: int) -> np.ndarray:
@@ -127,6 +128,31 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "src", "dst")
 
 
+def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``members`` (rep, n_shingles, parity, label) with different labels
+    that may be linked, without comparing all pairs.
+
+    With shingles in order from rare to common, two linked sets share one among the
+    first of both: in the larger set up to the part that may be missing from the
+    other, in the smaller one up to half of what may differ in both. Documents made
+    from one template share only common shingles, which come later.
+    """
+    each = sets.withColumnRenamed("doc_id", "rep").join(members.select("rep"), "rep", "left_semi").select(
+        "rep", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = cut_lineage(each.groupBy("shingle").agg(F.count("*").alias("documents")), "shingle-counts")
+    place = F.row_number().over(Window.partitionBy("rep").orderBy("documents", "shingle"))
+    first = each.join(counts, "shingle").withColumn("place", place).filter(
+        F.expr(f"place <= n - ({percent} * n + 99) div 100 + 1")).select(
+        "rep", "shingle", F.expr(f"place <= n - ({2 * percent} * n + {99 + percent}) div {100 + percent} + 1")
+        .alias("early"))
+    first = cut_lineage(first.join(members, "rep"), "rare-shingles")
+    small, large = first.filter("early").alias("x"), first.alias("y")
+    return small.join(large, "shingle").filter(
+        (F.struct("x.n_shingles", "x.rep") < F.struct("y.n_shingles", "y.rep"))
+        & (F.col("x.label") != F.col("y.label")) & _may_link("x", "y", percent)).select(
+        F.col("x.rep").alias("src"), F.col("y.rep").alias("dst"))
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose shingle sets overlap by ``percent`` or more.
 
@@ -134,7 +160,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     smallest doc_id reachable over links, itself included) and kept (doc_id is
     component_id). Documents with equal sets are one class and are compared
     once. In a band's bucket, all members are first compared with the smallest,
-    then those pairs that are not yet connected. Parity words rule out pairs
+    then those pairs that are not yet connected; in large buckets only pairs that
+    share a rare shingle, which all linked ones do. Parity words rule out pairs
     that cannot be similar enough; the others are confirmed on full sets. NULL
     and empty texts have no shingles and stay alone; rows without doc_id are
     kept with a NULL group; repeated rows fall into one group.
@@ -165,13 +192,17 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "label", F.coalesce("label", "rep"))
     spread = cut_lineage(labelled.groupBy("band").agg(
-        F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high"), "open-bands")
+        F.min("label").alias("low"), F.max("label").alias("high"),
+        F.count("*").alias("members")).filter("low < high"), "open-bands")
     labelled = cut_lineage(labelled.join(spread, "band"), "open-buckets")
-    apart = labelled.alias("x").join(labelled.alias("y"), "band").filter(
+    paired = labelled.filter(F.col("members") <= PAIRED_BUCKET)
+    apart = paired.alias("x").join(paired.alias("y"), "band").filter(
         (F.col("x.rep") < F.col("y.rep")) & (F.col("x.label") != F.col("y.label"))
         & _may_link("x", "y", percent))
-    pairs = cut_lineage(apart.select(F.col("x.rep").alias("src"), F.col("y.rep").alias("dst"))
-                        .distinct(), "open-pairs")
+    crowded = cut_lineage(labelled.filter(F.col("members") > PAIRED_BUCKET).select(
+        "rep", "n_shingles", "parity", "label").dropDuplicates(["rep"]), "crowded")
+    pairs = cut_lineage(apart.select(F.col("x.rep").alias("src"), F.col("y.rep").alias("dst")).unionByName(
+        _pairs_by_rare_shingles(crowded, sets, percent)).distinct(), "open-pairs")
     groups = connected_components(cut_lineage(
         links.unionByName(_linked(pairs, sets, percent)), "all-links"))
 

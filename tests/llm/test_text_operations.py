@@ -66,6 +66,26 @@ def test_near_duplicates_match_all_pairs(docs, k):
             assert r["kept"] == (r["doc_id"] == group[r["doc_id"]])
 
 
+def test_rare_shingles_lose_no_linked_pair(spark):
+    """Sets of one template with more or less of their own, on both sides of the limit."""
+    rng = random.Random(6)
+    sets = []
+    for i in range(90):
+        common = set(range(rng.choice((40, 80, 81))))
+        sets.append(sorted(common - set(rng.sample(range(40), rng.randint(0, 6)))
+                           | {1000 * i + j for j in range(100, 100 + rng.randint(0, 20))}))
+    words = near_duplicates.PARITY_BITS // 64
+    table = spark.createDataFrame([(i, s, len(s), [0] * words, i) for i, s in enumerate(sets)],
+                                  "doc_id long, shingles array<long>, n_shingles long, parity array<long>, label long")
+    members = table.select(F.col("doc_id").alias("rep"), "n_shingles", "parity", "label")
+    found = {tuple(sorted(p)) for p in near_duplicates._pairs_by_rare_shingles(
+        members, table.select("doc_id", "shingles"), 80).distinct().collect()}
+    linked = {(i, j) for j, b in enumerate(map(set, sets)) for i, a in enumerate(map(set, sets[:j]))
+              if 100 * len(a & b) >= 80 * len(a | b)}
+    assert linked and linked <= found
+    assert len(found) < 90 * 89 // 2
+
+
 def _without_repeats(texts: list[str | None]) -> list[tuple[int, int, int, bytes]]:
     data, n = [(t or "").encode() for t in texts], repeated_passages.LENGTH
     seen = Counter(b[i:i + n] for b in data for i in range(len(b) - n + 1))
