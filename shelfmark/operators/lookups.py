@@ -13,7 +13,8 @@ from shelfmark.plans.images import latest_responses
 LOOKUP_URL = "https://api.example.org/2.0/?method=album.getinfo&artist="
 # The release date follows this heading on an album page, in a <dd>.
 RELEASE_DATE_PATTERN = (
-    r'(?s)<dt[^>]*\bclass="catalogue-metadata-heading"[^>]*>\s*Release Date\s*</dt>'
+    r"""(?s)<dt[^>]*\sclass\s*=\s*["'](?:[^"']*\s)?catalogue-metadata-heading(?:\s[^"']*)?["'][^>]*>"""
+    r"\s*Release Date\s*</dt>"
     r".*?<dd[^>]*>(.*?)</dd>"
 )
 FAILED = "<>"

@@ -66,3 +66,22 @@ def test_release_date_is_plain_trimmed_text(spark):
     pages = spark.createDataFrame([("u", '<dt class="catalogue-metadata-heading">Release Date</dt>\n<dd>\n\t15 '
                                          'March&nbsp;<b>1999</b>\n </dd>')], "url string, html string")
     assert release_dates(conflicts, responses, pages).first()["release_date"] == "15 March 1999"
+
+
+def test_release_date_headings_may_have_more_classes_and_single_quotes(spark):
+    headings = {
+        '<dt class="wide catalogue-metadata-heading first">': "1999",
+        "<dt id='d' class = 'catalogue-metadata-heading'>": "1999",
+        '<dt class="catalogue-metadata-heading-2">': None,
+        '<dt data-class="catalogue-metadata-heading">': None,
+    }
+    names = [(f"album {i}", h) for i, h in enumerate(headings)]
+    conflicts = spark.createDataFrame([(n, "a", n, "1999", "1998-01-01") for n, _ in names],
+                                      "album_path string, artist string, album string, year string, tagged string")
+    responses = spark.createDataFrame(
+        [("a", n, '{"album": {"url": "%s"}}' % n, dt.datetime(2024, 1, 1)) for n, _ in names],
+        "artist string, album string, json string, fetched_at timestamp_ntz")
+    pages = spark.createDataFrame([(n, h + "Release Date</dt><dd>1999</dd>") for n, h in names],
+                                  "url string, html string")
+    found = {r["album"]: r["release_date"] for r in release_dates(conflicts, responses, pages).collect()}
+    assert found == {n: headings[h] for n, h in names}
