@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by an exact metric range join.
 
 Angles between vectors obey the triangle inequality. Every vector belongs to
-the cell of its nearest pivot, and is copied to those other cells in which,
-by that inequality, a vector within the range may lie. Cells then join on
-their own, in blocks of bounded size. Where vectors have no clusters, distances
-exclude little and most cells are compared with each other.
+the cell of its nearest pivot, and is compared with those other cells in which,
+by that inequality, a vector within the range may lie. Cells are stored once, in
+blocks of bounded size, and tasks read pairs of blocks: the work may grow with
+the square of the vectors, what is shuffled and written only with their number.
+Where vectors have no clusters, distances exclude little and most cells are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from shelfmark.operators.components import connected_components
 from shelfmark.sources.store import cut_lineage
 
 PIVOTS = 16
-BLOCK_ROWS = 2_048
+BLOCK_BYTES = 4 << 20
+TILE_ROWS = 2_048
 SLACK = 1e-4   # single-precision cosines this near to the bound are computed again
 
 
@@ -70,10 +73,12 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> Dat
     usable = F.coalesce(F.size("v") > 0, F.lit(False)) & F.forall(
         "v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(
         "v", lambda x: x != 0)
-    rows = cut_lineage(rows.withColumn("usable", F.coalesce(usable, F.lit(False))), "vectors")
-    classes = cut_lineage(rows.filter("usable").groupBy("v").agg(
-        F.min("vec_id").alias("rep"), F.count("*").alias("copies")).withColumn(
-        "node", F.coalesce("rep", -F.abs(F.xxhash64("v") % (1 << 62)) - 1)), "distinct-vectors")
+    # 128 bits stand for a vector wherever rows only have to find their equals.
+    rows = cut_lineage(rows.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
+        "key", F.struct(F.xxhash64("v").alias("a"), F.xxhash64(F.lit(1), "v").alias("b"))), "vectors")
+    classes = cut_lineage(rows.filter("usable").groupBy("key").agg(
+        F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.any_value("v").alias("v")).withColumn(
+        "node", F.coalesce("rep", -F.abs(F.col("key.a") % (1 << 62)) - 1)), "distinct-vectors")
 
     parts = []
     for size in [r["n"] for r in classes.select(F.size("v").alias("n")).distinct().collect()]:
@@ -88,9 +93,9 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> Dat
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = classes.join(totals, "node", "left").join(
         groups.join(names, "label").select("node", "lowest"), "node", "left").select(
-        "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        "key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("lowest", "rep").alias("component_id"))
-    linked = rows.filter("usable").join(labelled, "v").select("vec_id", "n_links", "component_id")
+    linked = rows.filter("usable").join(labelled, "key").select("vec_id", "n_links", "component_id")
     alone = rows.filter("not usable").select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn(
@@ -113,64 +118,68 @@ def _join_cells(classes: DataFrame, least: float) -> DataFrame:
     cells = classes.select("v").mapInPandas(nearest, "cell int, angle double").groupBy("cell").agg(
         F.max("angle").alias("radius"), F.count("*").alias("n")).toPandas()  # a row per pivot
     radius, blocks = np.full(len(pivots), -np.inf), np.zeros(len(pivots), np.int64)
-    radius[cells["cell"]], blocks[cells["cell"]] = cells["radius"], -(-cells["n"] // BLOCK_ROWS)
+    block_rows = max(TILE_ROWS // 8, BLOCK_BYTES // (8 * pivots.shape[1]))
+    radius[cells["cell"]], blocks[cells["cell"]] = cells["radius"], -(-cells["n"] // block_rows)
 
-    def replicate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A tile is a block of a cell with a block of the same or a later cell."""
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            angles = _angles(_unit(batch["v"]), pivots)
-            own = angles.argmin(1)
-            block = pd.util.hash_array(batch["node"].to_numpy(np.int64)) % blocks[own].astype(np.uint64)
-            block = block.astype(np.int64)
-            for cell in range(len(pivots)):
-                may = (own < cell) & (angles[:, cell] <= radius[cell] + reach) & (
-                    angles[:, cell] <= angles.min(1) + 2 * reach)
-                for other in range(blocks[cell]):
-                    # As a visitor: all blocks of later cells, and later blocks of its own.
-                    take = may | ((own == cell) & (block <= other))
-                    if take.any():
-                        yield _tiles(batch[take], own[take], block[take], cell, other, True)
-            for cell in range(len(pivots)):
-                for other in range(blocks[cell]):
-                    # As a member, it meets the visitors of every earlier or equal block.
-                    take = (own > cell) | ((own == cell) & (block > other))
-                    if take.any():
-                        yield _tiles(batch[take], np.full(take.sum(), cell), np.full(take.sum(), other),
-                                     own[take], block[take], False)
-
-    def join(tile: pd.DataFrame) -> pd.DataFrame:
-        visitors, members = tile[tile["visitor"]], tile[~tile["visitor"]]
-        same = not len(members) and bool((tile["from_cell"] == tile["cell"]).all()
-                                         and (tile["from_block"] == tile["block"]).all())
-        if same:
-            members = visitors
-        if not len(visitors) or not len(members):
-            return pd.DataFrame({"node": [], "links": [], "peer": []}).astype("int64")
-        i, j = tile_links(_unit(visitors["v"]), _unit(members["v"]), least)
-        if same:
-            i, j = i[i != j], j[i != j]
-            nodes, copies = visitors["node"].to_numpy(), visitors["copies"].to_numpy()
-            links = np.bincount(i, weights=copies[j], minlength=len(nodes))
-        else:
-            nodes = np.r_[visitors["node"], members["node"]]
-            copies = np.r_[visitors["copies"], members["copies"]]
-            j = j + len(visitors)
-            links = (np.bincount(i, weights=copies[j], minlength=len(nodes))
-                     + np.bincount(j, weights=copies[i], minlength=len(nodes)))
-        peer = _lowest(i, j, nodes)
-        some = links > 0
-        return pd.DataFrame({"node": nodes[some], "links": links[some].astype(np.int64), "peer": peer[some]})
-
-    tiles = classes.select("node", "copies", "v").mapInPandas(
-        replicate, "from_cell int, from_block int, cell int, block int, visitor boolean, "
-                   "node long, copies long, v array<double>")
-    return tiles.groupBy("from_cell", "from_block", "cell", "block").applyInPandas(
-        join, "node long, links long, peer long")
-
-
-def _tiles(rows: pd.DataFrame, from_cell, from_block, cell, block, visitor: bool) -> pd.DataFrame:
-    return pd.DataFrame({"from_cell": from_cell, "from_block": from_block, "cell": cell, "block": block,
-                         "visitor": visitor, "node": rows["node"].to_numpy(),
-                         "copies": rows["copies"].to_numpy(), "v": rows["v"].to_numpy()})
+            if len(batch):
+                unit = _unit(batch["v"])
+                cell = _angles(unit, pivots).argmin(1)
+                block = pd.util.hash_array(batch["node"].to_numpy(np.int64)) % blocks[cell].astype(np.uint64)
+                yield pd.DataFrame({"cell": cell, "block": block.astype(np.int64), "node": batch["node"],
+                                    "copies": batch["copies"], "v": [row.tobytes() for row in unit]})
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"cell": rows["cell"][:1], "block": rows["block"][:1],
+                             "nodes": [rows["node"].to_numpy(np.int64).tobytes()],
+                             "copies": [rows["copies"].to_numpy(np.int64).tobytes()],
+                             "vectors": [b"".join(rows["v"])]})
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples():
+                yield from _join_blocks(pair, pivots, radius, reach, least)
+
+    packed = cut_lineage(classes.select("node", "copies", "v").mapInPandas(
+        place, "cell int, block int, node long, copies long, v binary").groupBy("cell", "block").applyInPandas(
+        pack, "cell int, block int, nodes binary, copies binary, vectors binary"), "vector-blocks")
+    x, y = (packed.select(*[F.col(c).alias(f"{side}_{c}") for c in packed.columns]) for side in "xy")
+    # This join reads both sides where they are stored, and shuffles neither.
+    pairs = x.join(y.hint("shuffle_replicate_nl"),
+                   F.struct("x_cell", "x_block") <= F.struct("y_cell", "y_block"))
+    return pairs.mapInPandas(join, "node long, links long, peer long")
+
+
+def _join_blocks(pair, pivots: np.ndarray, radius: np.ndarray, reach: float,
+                 least: float) -> Iterator[pd.DataFrame]:
+    """Links between the vectors of a block and those of the same or a later one, in tiles."""
+    width = pivots.shape[1]
+    (left, left_nodes, left_copies), (right, right_nodes, right_copies) = (
+        (np.frombuffer(vectors).reshape(-1, width), np.frombuffer(nodes, np.int64), np.frombuffer(copies, np.int64))
+        for vectors, nodes, copies in ((pair.x_vectors, pair.x_nodes, pair.x_copies),
+                                       (pair.y_vectors, pair.y_nodes, pair.y_copies)))
+    same = (pair.x_cell, pair.x_block) == (pair.y_cell, pair.y_block)
+    if pair.x_cell != pair.y_cell:
+        angles = _angles(left, pivots)
+        away = angles[:, pair.y_cell]
+        may = (away <= radius[pair.y_cell] + reach) & (away <= angles.min(1) + 2 * reach)
+        left, left_nodes, left_copies = left[may], left_nodes[may], left_copies[may]
+    for at in range(0, len(left), TILE_ROWS):
+        a = slice(at, at + TILE_ROWS)
+        for other in range(at if same else 0, len(right), TILE_ROWS):
+            b = slice(other, other + TILE_ROWS)
+            i, j = tile_links(left[a], right[b], least)
+            if same and at == other:
+                i, j = i[i != j], j[i != j]
+                nodes = left_nodes[a]
+                links = np.bincount(i, weights=left_copies[a][j], minlength=len(nodes))
+            else:
+                nodes = np.r_[left_nodes[a], right_nodes[b]]
+                links = np.r_[np.bincount(i, weights=right_copies[b][j], minlength=len(left_nodes[a])),
+                              np.bincount(j, weights=left_copies[a][i], minlength=len(right_nodes[b]))]
+                j = j + len(left_nodes[a])
+            some = links > 0
+            if some.any():
+                yield pd.DataFrame({"node": nodes[some], "links": links[some].astype(np.int64),
+                                    "peer": _lowest(i, j, nodes)[some]})

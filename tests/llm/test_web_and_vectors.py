@@ -101,3 +101,17 @@ def test_embedding_links_match_all_pairs(spark):
     for i in range(len(unit)):
         assert (found[i]["n_links"], found[i]["component_id"]) == (near[i].sum() - 1, label[i])
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(len(odd)))
+
+
+def test_pairs_of_vector_blocks_are_compared_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_BYTES", 640)
+    monkeypatch.setattr(embedding_duplicates, "TILE_ROWS", 4)
+    vectors = np.random.default_rng(5).normal(size=(200, 3))
+    classes = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)],
+                                    "node long, copies long, v array<double>")
+    links = embedding_duplicates._join_cells(classes, 0.9)
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
+    found = {r["node"]: r["n"] for r in links.groupBy("node").agg(F.sum("links").alias("n")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert found == {i: n for i, n in enumerate(expected) if n}
