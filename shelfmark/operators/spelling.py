@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.names import name_forms
+from shelfmark.sources.store import cut_lineage
 
 MAX_EDITS = 2
 EDITS_PER_LETTERS = 5  # a name needs five letters for each edit
@@ -44,10 +45,14 @@ def similar_artist_names(tracks: DataFrame) -> DataFrame:
     Names are compared composed and lower-cased. A name cut into ``k + 1`` parts keeps one of them
     through ``k`` edits, moved by at most ``k`` places: names that share such a part are joined
     on it, and the edit distance is then worked out for these alone. No pair is missed.
+
+    Names are written once, as every later step reads them. They are joined by sorting: packed,
+    a million of them look small enough to broadcast, and would fill the driver's memory.
     """
     carried = tracks.select("path", F.explode(F.array_distinct(F.array(
         "artist", "tagartist", "tagalbumartist"))).alias("name")).filter("name is not null")
-    names = carried.groupBy("name").agg(F.count("*").alias("n")).withColumn("text", name_forms("name")["lower"])
+    names = cut_lineage(carried.groupBy("name").agg(F.count("*").alias("n")).withColumn(
+        "text", name_forms("name")["lower"]), "artist-names")
     texts = names.select("text", F.length("text").alias("size")).distinct()
     edits = F.least(F.lit(MAX_EDITS), F.floor(F.col("size") / EDITS_PER_LETTERS)).cast("int")
 
@@ -68,14 +73,14 @@ def similar_artist_names(tracks: DataFrame) -> DataFrame:
     offers = offers.withColumn("at", begin + F.col("moved")).withColumn("length", end - begin).filter(
         "at >= 0 and at + length <= size").select(
         F.col("text").alias("short"), "long_size", "k", F.substring("text", F.col("at") + 1, F.col("length")).alias("part"))
-    close = cut.join(offers, ["long_size", "k", "part"]).filter("long <> short").select("long", "short", "edits").distinct()
-    distance = F.levenshtein("long", "short")
-    close = close.withColumn("distance", distance).filter("distance <= edits").select(
+    close = cut.join(offers.hint("merge"), ["long_size", "k", "part"]).filter("long <> short")
+    distance = F.levenshtein("long", "short", MAX_EDITS)  # -1 where it is greater
+    close = close.withColumn("distance", distance).filter("distance between 0 and edits").select(
         F.least("long", "short").alias("text"), F.greatest("long", "short").alias("other"), "distance").distinct()
     alike = close.unionByName(texts.select("text", F.col("text").alias("other"), F.lit(0).alias("distance")))
     left = names.select("text", F.col("name").alias("x"), F.col("n").alias("n_x"))
     right = names.select(F.col("text").alias("other"), F.col("name").alias("y"), F.col("n").alias("n_y"))
-    pairs = alike.join(left, "text").join(right, "other").filter("distance > 0 or x < y")
+    pairs = alike.join(left.hint("merge"), "text").join(right.hint("merge"), "other").filter("distance > 0 or x < y")
     first = F.col("x") < F.col("y")
     return pairs.select(
         F.least("x", "y").alias("name_a"), F.greatest("x", "y").alias("name_b"), "distance",

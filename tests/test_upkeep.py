@@ -145,6 +145,13 @@ def test_names_for_folders_off_the_pattern(spark):
     assert [r.op for r in folders.folder_renames(got).collect()] == ["rename"]
 
 
+def test_similar_names_are_joined_without_the_driver(spark):
+    found = spelling.similar_artist_names(_tracks(
+        spark, {"path": "1", "artist": "Tordov Elmmor"}, {"path": "2", "artist": "Tordov Elmmar"}))
+    assert [r.distance for r in found.collect()] == [1]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_totals_of_no_tracks_are_zeros(spark):
     albums = spark.createDataFrame([], "path string, year string")
     assert [tuple(r) for r in stats.collection_totals(_tracks(spark), albums).collect()] == [("all", None, None, None, 0, 0, 0, 0)]
