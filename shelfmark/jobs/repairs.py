@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from shelfmark import schemas
 from shelfmark.jobs.output import ALL_INPUTS, input_version
 from shelfmark.jobs.plans import all_tag_edits
-from shelfmark.library import ALL_TABLES, Library
+from shelfmark.library import ALL_TABLES, PLAN_TABLES, Library
 from shelfmark.operators import apply, audits, catalog, health, waivers
-from shelfmark.operators.catalog import current_reads
 from shelfmark.plans import frames, images, names, years
 from shelfmark.sources import listing as listing_io
 from shelfmark.sources import reports, store
@@ -77,7 +76,7 @@ def plan_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_file_ops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listing after all file-operation plans; rejected operations
     are written, with their reason, to the job's output folder."""
-    lib = Library.load(spark, tables_dir).materialize(ALL_TABLES)
+    lib = Library.load(spark, tables_dir).materialize(PLAN_TABLES)
     listing, rejected = apply.apply_file_ops(lib.entries, file_ops(lib))
     store.write_version(rejected, _out(spark, "apply_file_ops"), "rejected",
                         _version(spark, tables_dir))
@@ -198,7 +197,7 @@ def rescan_albums(spark: SparkSession, tables_dir: str, since: str = RESCAN_SINC
     old_log = lib.raw_tags.filter(F.col("read_at") <= cutoff)
     seen = old_log.agg(F.count("*").alias("reads"), F.sum(
         F.xxhash64("path", "read_id").cast("decimal(20,0)")).alias("ids")).first()
-    old_tracks = catalog.build_tracks(lib.classified, lib.album_keys, current_reads(old_log))
+    old_tracks = catalog.build_tracks(lib.classified, lib.album_keys, catalog.track_reads(old_log))
     base_path = store.write_version(
         old_tracks, out, "tracks_base",
         f"{_version(spark, tables_dir, ('entries',))}-{seen.reads}-{seen.ids or 0}")
