@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark import schemas
 from shelfmark.functions import last_segment, parent_of
+from shelfmark.sources.store import cut_lineage
 
 # Root folder of the music library in listings produced by the scanner.
 DEFAULT_ROOT = "/mnt/library/music"
@@ -53,21 +54,18 @@ def scan_library(spark: SparkSession, root: str, max_depth: int = 4,
 
     Each level is listed on executors: the folders of the previous level
     are spread over ``partitions`` tasks and listed in parallel, then
-    checkpointed to the shared folder, so a lost executor costs one level's
+    written to the shared folder, so a lost executor costs one level's
     retry and no level is listed twice. Executors must see the same file
     system (a cluster mount). Unlike ``binaryFile``, zero-byte files, names
     starting with '.' or '_', and folders are all listed.
     """
-    from shelfmark.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     root = root.rstrip("/")
     partitions = partitions or spark.sparkContext.defaultParallelism
     frontier = spark.createDataFrame([(root, 0)], "path string, depth int")
     levels = []
     for _ in range(max_depth):
-        level = frontier.repartition(partitions).mapInPandas(
-            _list_children, schemas.ENTRIES).checkpoint(eager=True)
+        level = cut_lineage(frontier.repartition(partitions).mapInPandas(
+            _list_children, schemas.ENTRIES), "listed-level")
         levels.append(level)
         frontier = level.filter(F.col("is_dir")).select("path", "depth")
     out = levels[0]
