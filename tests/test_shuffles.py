@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfmark import schemas
-from shelfmark.operators import catalog
+from shelfmark.operators import apply, catalog
 
 
 @pytest.fixture()
@@ -47,3 +47,15 @@ def test_tracks_shuffle_only_the_tags_that_they_show(spark, no_broadcasts):
     assert _shuffles(catalog.build_tracks(classified, albums, reads), "map<") == 0
     assert _shuffles(catalog.build_tracks(classified, albums, catalog.track_reads(
         spark.createDataFrame([], schemas.RAW_TAGS))), "map<") == 0
+
+
+def test_edits_shuffle_reads_once(spark, no_broadcasts):
+    reads = spark.createDataFrame([("a", {"title": ["x"], "date": ["1"]}, ["T"], None), ("b", {"title": ["y"]}, ["T"], None),
+                                   ("c", None, None, "unreadable")],
+                                  "path string, tags map<string,array<string>>, frames array<string>, error string")
+    edits = spark.createDataFrame([(p, "title", "set", "z", "r", 0) for p in "ac"] + [("a", "T", "delete", None, "drop_frames", 1)],
+                                  "path string, tag string, op string, new_value string, rule string, plan_order int")
+    after = apply.reads_after_edits(reads, edits)
+    assert _shuffles(after, "map<") == 1
+    assert {r.path: (r.tags, r.frames) for r in after.collect()} == {
+        "a": ({"title": ["z"], "date": ["1"]}, []), "b": ({"title": ["y"]}, ["T"]), "c": (None, None)}
