@@ -365,16 +365,17 @@ def strip_embedded_pictures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save folder images from embedded pictures where the folder has
     none, then strip embedded pictures where it has one. Writes both plans
     and returns per album the action taken and the rows planned."""
-    lib = Library.load(spark, tables_dir).materialize()
+    lib = Library.load(spark, tables_dir).materialize(("album_keys", "tracks", "albums"))
     extract = images.plan_extract_picture(lib.embedded, lib.tracks, lib.pictures)
     strip = images.plan_strip_pictures(lib.embedded, lib.tracks)
     out = _out(spark, "strip_embedded_pictures")
     version = _version(spark, tables_dir, ("entries", "raw_tags"))
-    store.write_version(extract.select("op", "src", "dst", "data", "rule"), out, "file_ops",
-                        version)
-    store.write_version(strip, out, "tag_edits", version)
-    a = extract.select(F.regexp_extract("dst", r"(?s)^(.*)/[^/]*$", 1).alias("album_path"),
+    # Counted from the written plans: planning again would shuffle the pictures again.
+    extracted = spark.read.schema(schemas.FILE_OPS).parquet(store.write_version(
+        extract.select("op", "src", "dst", "data", "rule"), out, "file_ops", version))
+    stripped = spark.read.schema(strip.schema).parquet(store.write_version(strip, out, "tag_edits", version))
+    a = extracted.select(F.regexp_extract("dst", r"(?s)^(.*)/[^/]*$", 1).alias("album_path"),
                        F.lit("extract_picture").alias("action"), F.lit(1).alias("n"))
-    b = strip.select(F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1).alias("album_path"),
+    b = stripped.select(F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1).alias("album_path"),
                      F.lit("strip_picture").alias("action"), F.lit(1).alias("n"))
     return a.unionByName(b).groupBy("album_path", "action").agg(F.sum("n").alias("n_rows"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from shelfmark import schemas
+from shelfmark.jobs import repairs
 from shelfmark.operators import apply, catalog
+from tests.conftest import tables_dir
 
 
 @pytest.fixture()
@@ -59,3 +61,9 @@ def test_edits_shuffle_reads_once(spark, no_broadcasts):
     assert _shuffles(after, "map<") == 1
     assert {r.path: (r.tags, r.frames) for r in after.collect()} == {
         "a": ({"title": ["z"], "date": ["1"]}, []), "b": ({"title": ["y"]}, ["T"]), "c": (None, None)}
+
+
+def test_stripped_pictures_are_counted_from_the_written_plans(spark):
+    counted = repairs.strip_embedded_pictures(spark, tables_dir("sf0.001"))
+    assert counted.count() > 0
+    assert all("/strip_embedded_pictures/" in name for name in counted.inputFiles())
