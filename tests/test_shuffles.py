@@ -7,6 +7,7 @@ import pytest
 from shelfmark import schemas
 from shelfmark.jobs import repairs
 from shelfmark.operators import apply, catalog
+from shelfmark.sources import store
 from tests.conftest import tables_dir
 
 
@@ -63,6 +64,25 @@ def test_edits_shuffle_reads_once(spark, no_broadcasts):
         "a": ({"title": ["z"], "date": ["1"]}, []), "b": ({"title": ["y"]}, ["T"]), "c": (None, None)}
 
 
+def test_the_listing_is_written_only_before_stages_that_rename(spark, monkeypatch):
+    written, cut = [], store.cut_lineage
+    monkeypatch.setattr(store, "cut_lineage", lambda df, label: (written.append((label, df.columns)), cut(df, label))[1])
+    paths = ["/m/X", "/m/X/a.jpg", "/m/X/CD1", "/m/X/CD1/b.jpg", "/m/X/CD1/c.jpg"]
+    entries = spark.createDataFrame([(p, False, 1) for p in paths], "path string, is_hidden boolean, size_bytes long")
+    ops = spark.createDataFrame([("create", None, "/m/X/new.png", b"abc", "extract_picture"),
+                                 ("rename", "/m/X/a.jpg", "/m/X/folder.jpg", None, "cover_rename"),
+                                 ("rename", "/m/X/CD1/b.jpg", "/m/X/CD1/folder.jpg", None, "cover_rename"),
+                                 ("rename", "/m/X/CD1/c.jpg", "/m/X/a.jpg", None, "cover_rename")],
+                                "op string, src string, dst string, data binary, rule string")
+    listing, rejected = apply.apply_file_ops(entries, ops)
+    assert {r.path: (r.source_path, r.size_bytes) for r in listing.collect()} == {
+        "/m/X": ("/m/X", 1), "/m/X/folder.jpg": ("/m/X/a.jpg", 1), "/m/X/CD1": ("/m/X/CD1", 1),
+        "/m/X/CD1/folder.jpg": ("/m/X/CD1/b.jpg", 1), "/m/X/CD1/c.jpg": ("/m/X/CD1/c.jpg", 1), "/m/X/new.png": (None, 3)}
+    assert [(r.src, r.reason) for r in rejected.collect()] == [("/m/X/CD1/c.jpg", "dst exists")]
+    assert [label for label, _ in written].count("listing") == 1
+    assert not any("data" in columns for _, columns in written)
+
+
 def test_stripped_pictures_are_counted_from_the_written_plans(spark):
     counted = repairs.strip_embedded_pictures(spark, tables_dir("sf0.001"))
     assert counted.count() > 0
