@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark import schemas
 from shelfmark.jobs import repairs
 from shelfmark.operators import apply, catalog
+from shelfmark.plans import images
 from shelfmark.sources import store
 from tests.conftest import tables_dir
 
@@ -87,3 +89,10 @@ def test_stripped_pictures_are_counted_from_the_written_plans(spark):
     counted = repairs.strip_embedded_pictures(spark, tables_dir("sf0.001"))
     assert counted.count() > 0
     assert all("/strip_embedded_pictures/" in name for name in counted.inputFiles())
+
+
+def test_the_summary_of_fixes_carries_no_whole_covers(spark, monkeypatch):
+    given, fetch = [], images.fetch_missing_covers
+    monkeypatch.setattr(images, "fetch_missing_covers", lambda *tables: (given.append(tables[2]), fetch(*tables))[1])
+    repairs.fix_outcome_summary(spark, tables_dir("sf0.001"))
+    assert given[0].agg(F.max(F.length("data"))).first()[0] == 1
