@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark import schemas
 from shelfmark.functions import last_segment, parent_of
-from shelfmark.sources.store import cut_lineage
+from shelfmark.sources.store import cut_lineage, union_steps
 
 # Root folder of the music library in listings produced by the scanner.
 DEFAULT_ROOT = "/mnt/library/music"
@@ -68,10 +68,7 @@ def scan_library(spark: SparkSession, root: str, max_depth: int = 4,
             _list_children, schemas.ENTRIES), "listed-level")
         levels.append(level)
         frontier = level.filter(F.col("is_dir")).select("path", "depth")
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out
+    return union_steps(levels)
 
 
 def validate_listing(entries: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:

@@ -122,12 +122,13 @@ def extract_tags(entries: DataFrame, reader: Reader | None = None,
     """Read the tags of every audio file of the listing on executors.
 
     Files are spread by a hash of their path over ``partitions`` tasks, so
-    a huge artist or album folder is read by many tasks. Output has the
-    tag-read log's schema, one row per file.
+    a huge artist or album folder is read by many tasks. Each reads its files
+    in the order of their paths, as similar rows in a row are stored smaller.
+    Output has the tag-read log's schema, one row per file.
     """
     reader = reader or default_reader()
     spark = entries.sparkSession
     partitions = partitions or spark.sparkContext.defaultParallelism
     audio = classify_entries(entries).filter(F.col("kind") == "audio").select("path")
-    return audio.repartition(partitions, "path").mapInPandas(
+    return audio.repartition(partitions, "path").sortWithinPartitions("path").mapInPandas(
         _read_batches(reader), schemas.RAW_TAGS)

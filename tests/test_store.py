@@ -14,3 +14,12 @@ def test_only_written_steps_are_discarded(spark, scratch_dir):
     store.discard(step, given)
     assert not store.exists(spark, folder)
     assert given.count() == 2
+
+
+def test_a_union_of_steps_is_discarded_whole(spark):
+    steps = [store.cut_lineage(spark.range(n), "numbers", compression="zstd") for n in (2, 3)]
+    folders = [store._steps[step] for step in steps]
+    union = store.union_steps(steps)
+    assert union.count() == 5
+    store.discard(union)
+    assert not any(store.exists(spark, folder) for folder in folders)
