@@ -93,7 +93,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every piece of a document, and its place in a sequence."""
-    return packing.pack(packing.tokenize(docs, word_vocabulary()))
+    return packing.tokenize_and_pack(docs, word_vocabulary())
 
 
 STAGES = [

@@ -84,11 +84,7 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
-             end_id: int = 0) -> DataFrame:
-    """Token ids of every whole text followed by ``end_id``, cut into pieces of
-    at most ``capacity``: doc_id, piece, start, length, ids (binary, unsigned
-    32-bit little-endian). NULL and empty texts have the end id alone."""
+def _tokenize_partition(tokenizer_file: str, capacity: int, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,7 +104,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                 out["doc_id"] = out["doc_id"].astype("Int64")
                 yield out
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, PIECES)
+    return pieces
+
+
+def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
+             end_id: int = 0) -> DataFrame:
+    """Token ids of every whole text followed by ``end_id``, cut into pieces of
+    at most ``capacity``: doc_id, piece, start, length, ids (binary, unsigned
+    32-bit little-endian). NULL and empty texts have the end id alone."""
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        _tokenize_partition(tokenizer_file, capacity, end_id), PIECES)
 
 
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int], list[int]]:
@@ -171,11 +176,27 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Every piece is placed once; equal and repeated rows are separate pieces; an
     empty table gives an empty one.
     """
-    columns = pieces.columns
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType()), T.StructField("fill", T.LongType())])
+    return _merge(pieces.mapInPandas(_pack_partition(capacity, 0), _placed(pieces.schema)), capacity)
+
+
+def tokenize_and_pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+    """``pack`` of what ``tokenize`` returns. One Python worker a task does both, so
+    that an executor holds half as many, and the ids are handed over only once."""
+    tokenized, packed = _tokenize_partition(tokenizer_file, capacity, end_id), _pack_partition(capacity, 0)
+    return _merge(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        lambda batches: packed(tokenized(batches)), _placed(PIECES)), capacity)
+
+
+def _placed(pieces: T.StructType) -> T.StructType:
+    return T.StructType([*pieces.fields, T.StructField("sequence_id", T.LongType()),
+                         T.StructField("offset", T.LongType()), T.StructField("fill", T.LongType())])
+
+
+def _merge(placed: DataFrame, capacity: int) -> DataFrame:
+    """Packs the half-empty sequences of all partitions again, until merging no longer helps."""
+    schema, columns = placed.schema, placed.columns[:-3]
     full = int(capacity * NEARLY_FULL)
-    placed = cut_lineage(pieces.mapInPandas(_pack_partition(capacity, 0), schema), "packed")
+    placed = cut_lineage(placed, "packed")
     done, left = [placed.filter(F.col("fill") >= full)], placed.filter(F.col("fill") < full)
     n_bins, n_rows = left.agg(F.count_distinct("sequence_id"), F.count("*")).first()
     level = 0

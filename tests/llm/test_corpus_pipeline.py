@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from shelfmark.llm import packing
+from shelfmark.llm.queries import word_vocabulary
 
 
 def _prose(seed: int, n: int = 80) -> str:
@@ -56,3 +58,16 @@ def test_stages_take_an_empty_table(spark):
     docs = spark.createDataFrame([], CLASHES)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").count() == 0
+
+
+def test_one_worker_tokenizes_and_packs(spark, monkeypatch):
+    rows = [(i, _prose(i, 300 + i)) for i in range(40)] + [(None, _prose(50)), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3, "doc_id")
+    written = []
+    store = packing.cut_lineage
+    monkeypatch.setattr(packing, "cut_lineage", lambda df, label: (written.append(df), store(df, label))[1])
+    got = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    apart = packing.pack(packing.tokenize(docs, word_vocabulary()))
+    assert got.schema == apart.schema and got.count() > 40
+    assert sorted(got.collect(), key=str) == sorted(apart.collect(), key=str)
